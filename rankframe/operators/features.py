@@ -109,11 +109,12 @@ def feature_label_correlation(docs: DataFrame, label: str = "label",
     """Pearson correlation of every feature with the label; null at zero variance."""
     long = docs.select(F.col(label).cast("double").alias("_y"),
                        F.posexplode(features).alias("_pos", "v"))
-    agg = long.groupBy("_pos").agg(F.count("v").alias("n"), F.corr("v", "_y").alias("_r"),
+    agg = long.groupBy("_pos").agg(F.count("v").alias("n"), F.covar_pop("v", "_y").alias("_c"),
                                    F.stddev_pop("v").alias("_sv"),
                                    F.stddev_pop("_y").alias("_sy"))
-    r = F.when((F.col("_sv") == 0) | (F.col("_sy") == 0) | F.isnan("_r"), F.lit(None)) \
-        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))))
+    defined = (F.col("_sv") > 0) & (F.col("_sy") > 0)
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(
+        F.lit(1.0), F.col("_c") / (F.col("_sv") * F.col("_sy"))))).otherwise(F.lit(None))
     return agg.select((F.col("_pos") + 1).cast("int").alias("feature_idx"), "n",
                       r.cast("double").alias("correlation"))
 

@@ -12,12 +12,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankframe import FEATURE_WIDTH, SPLITS
 from rankframe.functions.vectors import all_finite
 
 CURRENT_COLUMNS = ["qid", "doc_id", "judgment_id", "label", "features", "split", "judged_at"]
 
+JUDGMENT_SCHEMA = T.StructType([
+    T.StructField("judgment_id", T.LongType()),
+    T.StructField("qid", T.LongType()),
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("label", T.IntegerType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+    T.StructField("split", T.StringType()),
+    T.StructField("judged_at", T.TimestampType()),
+])
+
+# The stored current table: current columns plus the key bucket it is partitioned by.
+CURRENT_SCHEMA = T.StructType([JUDGMENT_SCHEMA[c] for c in CURRENT_COLUMNS]
+                              + [T.StructField("bucket", T.IntegerType())])
+
 
 def normalized_split(c: str = "split") -> Column:
     """Split name with surrounding white space removed, lower-cased."""
