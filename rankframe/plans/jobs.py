@@ -27,12 +27,17 @@ from rankframe.sources.judgments import current_judgments, judgments_quarantine,
 from rankframe.sources.letor import letor_read
 from rankframe.sources.models import model_save, weights_frame
 from rankframe.sources.rankings import distinct_ranking_lines, rankings_export, rankings_read
+from rankframe.session import materialize
 
 
 def judged_file(lines: DataFrame, file: str | None) -> DataFrame:
-    """Documents of one judged text file (all files when ``file`` is None)."""
+    """Documents of one judged text file (all files when ``file`` is None).
+
+    The parsed documents are written once to the shared scratch folder, since
+    every job passes over them several times.
+    """
     chosen = lines if file is None else lines.where(F.col("file") == F.lit(file))
-    return letor_read(chosen)
+    return materialize(letor_read(chosen), "judged-docs")
 
 
 def weights_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
@@ -55,13 +60,17 @@ def train_listwise(docs: DataFrame, iterations: int = 10, step: float = 1e-4,
 # ----- listwise jobs over judged text --------------------------------------
 
 def train_job(lines: DataFrame, out_dir: str, iterations: int = 10, step: float = 1e-4,
-              file: str = "train.txt") -> DataFrame:
-    """Judged text lines -> model text (one weight per line, bias first) and scale table."""
+              file: str = "train.txt", name: str = "listwise") -> DataFrame:
+    """Judged text lines -> model text and scale table.
+
+    The model is written to ``<out_dir>/models/<name>/`` as one weight per
+    line, bias first; the scale statistics to ``<out_dir>/scale``.
+    """
     spark = lines.sparkSession
     docs = judged_file(lines, file)
     run, stats = train_listwise(docs, iterations, step)
     final = run.final if run.weights else [0.0] * (len(stats) + 1)
-    model_save(final, os.path.join(out_dir, "model"), spark)
+    model_save(final, os.path.join(out_dir, "models", name), spark)
     stats_frame(spark, stats).write.mode("overwrite").parquet(os.path.join(out_dir, "scale"))
     return weights_table(spark, final)
 
@@ -303,7 +312,7 @@ def score_and_grade(docs: DataFrame, models: Mapping[str, Sequence[float]],
 def evaluate_from_table(judgments: DataFrame, models: Mapping[str, Sequence[float]],
                         out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Per-query positional and graded NDCG@k of every model on the current test judgments."""
-    docs = split_documents(current_judgments(judgments), "test")
+    docs = materialize(split_documents(current_judgments(judgments), "test"), "test-docs")
     per_query = score_and_grade(docs, models, fit_max_abs(docs), k)
     if out_dir is not None:
         per_query.write.mode("overwrite").parquet(os.path.join(out_dir, "per_query"))
@@ -318,7 +327,7 @@ def evaluate_with_train_scale(judgments: DataFrame, models: Mapping[str, Sequenc
                               out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Models evaluated on test judgments scaled with the training split's statistics."""
     spark = judgments.sparkSession
-    current = current_judgments(judgments)
+    current = materialize(current_judgments(judgments), "current")
     stats = fit_max_abs(split_documents(current, "train"))
     per_query = score_and_grade(split_documents(current, "test"), models, stats, k)
     result = per_query.groupBy("model").agg(F.count(F.lit(1)).alias("n_queries"),
@@ -334,7 +343,7 @@ def step_size_sweep(judgments: DataFrame, steps: Sequence[float] = (1e-6, 1e-5,
                     iterations: int = 10, k: int = 5) -> DataFrame:
     """Train with each step on 'train', report final loss and NDCG@k on 'vali'."""
     spark = judgments.sparkSession
-    current = current_judgments(judgments)
+    current = materialize(current_judgments(judgments), "current")
     train = split_documents(current, "train").select("qid", "doc_id", "label", "features")
     vali = split_documents(current, "vali")
     stats = fit_max_abs(train)

@@ -26,7 +26,7 @@ from rankframe.operators.scoring import label_softmax as softmax_labels
 from rankframe.operators.scoring import linear_score as score_linear
 from rankframe.operators.scoring import score_softmax as softmax_scores
 from rankframe.plans import jobs
-from rankframe.session import read_table, scratch_path, shuffle_partitions
+from rankframe.session import materialize, read_table, scratch_path, shuffle_partitions
 from rankframe.sources import candidates as cand
 from rankframe.sources import judgments as jdg
 from rankframe.sources.current_table import merge_judgments, read_current, write_current
@@ -62,7 +62,7 @@ def _judged(spark: SparkSession, tables_dir: str, file: str | None = None) -> Da
 
 
 def _scores(spark: SparkSession, tables_dir: str, split: str = "test") -> tuple[DataFrame, DataFrame, list]:
-    docs = _split(spark, tables_dir, split)
+    docs = materialize(_split(spark, tables_dir, split), f"{split}-docs")
     stats = feat.fit_max_abs(docs)
     models = _models(spark, tables_dir)
     return score_linear(docs, models, stats, keep=["label"]), docs, sorted(models)

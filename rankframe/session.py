@@ -45,3 +45,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size layouts."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Jobs that pass over the same derived rows several times (fit a scale,
+    then score, then rank) read the written table instead of recomputing its
+    plan; the write also cuts the lineage, so a lost executor re-reads the
+    table rather than recomputing it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
