@@ -47,7 +47,12 @@ def weights_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
 
 def train_listwise(docs: DataFrame, iterations: int = 10, step: float = 1e-4,
                    max_abs: Sequence[float] | None = None) -> tuple[TrainingRun, list[float]]:
-    """Fit the scale on ``docs`` and run listwise gradient descent from zero."""
+    """Fit the scale on ``docs`` and run listwise gradient descent from zero.
+
+    ``docs`` is written once first: the scale fit and the layout each pass
+    over it, and it is usually the result of a deduplicating shuffle.
+    """
+    docs = materialize(docs.select("qid", "doc_id", "label", "features"), "train-docs")
     stats = list(max_abs) if max_abs is not None else fit_max_abs(docs)
     layout = QueryLayout(docs.select("qid", "doc_id", "label", "features"), stats)
     try:
@@ -271,7 +276,8 @@ def train_resume(judgments: DataFrame, state_dir: str, iterations: int = 10, ste
     record and ends with the weights of an uninterrupted run.
     """
     spark = judgments.sparkSession
-    docs = split_documents(current_judgments(judgments), split)
+    docs = materialize(split_documents(current_judgments(judgments), split)
+                       .select("qid", "doc_id", "label", "features"), "train-docs")
     stats = fit_max_abs(docs)
     width = len(stats) + 1
     done = _recorded_iterations(spark, state_dir, width)

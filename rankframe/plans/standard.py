@@ -256,8 +256,13 @@ def step_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.step_size_sweep(read_table(spark, tables_dir, "judgments"))
 
 
+def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(_split(spark, tables_dir, "train")
+                       .select("qid", "doc_id", "label", "features"), "train-docs")
+
+
 def _train_run(spark: SparkSession, tables_dir: str, iterations: int = 10, step: float = 1e-4):
-    docs = _split(spark, tables_dir, "train").select("qid", "doc_id", "label", "features")
+    docs = _train_docs(spark, tables_dir)
     stats = feat.fit_max_abs(docs)
     layout = QueryLayout(docs, stats)
     try:
@@ -279,7 +284,7 @@ def training_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _listwise_layout(spark: SparkSession, tables_dir: str):
-    docs = _split(spark, tables_dir, "train").select("qid", "doc_id", "label", "features")
+    docs = _train_docs(spark, tables_dir)
     stats = feat.fit_max_abs(docs)
     weights = _models(spark, tables_dir, [LISTWISE_MODEL])[LISTWISE_MODEL]
     return QueryLayout(docs, stats), weights
