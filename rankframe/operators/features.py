@@ -138,3 +138,19 @@ def feature_drift_by_month(docs: DataFrame, ts: str = "judged_at",
             .agg(F.count("*").alias("n_docs"), F.avg("v").alias("mean"))
             .select("month", (F.col("_pos") + 1).cast("int").alias("feature_idx"),
                     "n_docs", "mean"))
+
+
+def vector_sum(df: DataFrame, vec: str = "features", by: Sequence[str] = (),
+               weight: str | None = None) -> DataFrame:
+    """Element-wise sum of a vector column over all rows (or per group of ``by``).
+
+    A single vector-valued aggregate (Spark ML's summarizer) with map-side
+    partial sums, so the width never multiplies the plan; with ``weight`` it
+    sums ``weight * vec``.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    w = F.col(weight) if weight else F.lit(1.0)
+    total = vector_to_array(Summarizer.metrics("sum").summary(array_to_vector(vec), w)
+                            .getField("sum")).alias("sum")
+    return df.groupBy(*by).agg(total) if by else df.agg(total)

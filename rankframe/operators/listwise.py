@@ -61,9 +61,8 @@ class QueryLayout:
     scaled value lies in [-1, 1], which lets the score bound come from the
     weights alone.
 
-    The layout is written to the shared checkpoint folder (cutting its lineage,
-    so a lost executor costs a re-read, not a recomputation) and kept in memory
-    while iterations run.
+    The layout is cached while iterations run; pass ``docs`` read from a
+    written table so that a lost block is rebuilt from that table.
     """
 
     def __init__(self, docs: DataFrame, max_abs: Sequence[float], own_scale: bool = True,
@@ -99,7 +98,12 @@ class QueryLayout:
                 .drop("_parts")
                 .repartition(n, "qid", "part")
                 .sortWithinPartitions("qid", "part"))
-        self.docs = laid.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        # Kept in memory with its hash partitioning, which every iteration's
+        # per-(qid, part) aggregate reuses without an exchange. (A checkpoint
+        # would drop the partitioning; callers pass a written table instead,
+        # so a lost block is rebuilt from that table and one repartition.)
+        self.docs = laid.persist(StorageLevel.MEMORY_AND_DISK)
+        self.docs.count()
         if own_scale:
             self.x_bound = [1.0] + [1.0 if m != 0 else 0.0 for m in max_abs]
         else:
