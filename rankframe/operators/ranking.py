@@ -79,7 +79,11 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
                .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
                .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_pid", *keys, "_first", "_before"))
-    ranked_hot = (tagged.join(F.broadcast(offsets), ["_pid", *keys])
+    # Offsets have one row per (range partition, large group): at most
+    # n_ranges + n_hot rows, broadcast while that bound is small.
+    if n_ranges + n_hot <= _BROADCAST_KEYS_LIMIT:
+        offsets = F.broadcast(offsets)
+    ranked_hot = (tagged.join(offsets, ["_pid", *keys])
                   .withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first")
                                      + F.lit(1)).cast("int"))
                   .drop("_pid", "_mid", "_first", "_before"))

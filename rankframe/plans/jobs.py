@@ -30,6 +30,16 @@ from rankframe.sources.rankings import distinct_ranking_lines, rankings_export,
 from rankframe.session import materialize
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    Jobs return what they wrote, so a result that is both saved and returned
+    is computed once.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def judged_file(lines: DataFrame, file: str | None) -> DataFrame:
     """Documents of one judged text file (all files when ``file`` is None).
 
@@ -106,6 +116,7 @@ def pointwise_job(candidate_lines_df: DataFrame, models: Mapping[str, Sequence[f
     candidates = candidates_read(candidate_lines_df.dropDuplicates(["value"]))
     ranked = rank_candidates(score_candidates(candidates, models, width), max_group_rows)
     if out_dir is not None:
+        ranked = write_table(ranked, os.path.join(out_dir, "ranked"))
         rankings_export(ranked, os.path.join(out_dir, "rankings"))
     return ranked
 
@@ -231,6 +242,8 @@ def export_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     training = training_lines(judged_file(lines, "train.txt"))
     candidates = candidate_lines(judged_file(lines, "test.txt"))
     if out_dir is not None:
+        training = write_table(training, os.path.join(out_dir, "training-table"))
+        candidates = write_table(candidates, os.path.join(out_dir, "candidates-table"))
         write_lines(training, os.path.join(out_dir, "training"))
         write_lines(candidates, os.path.join(out_dir, "candidates"))
     return (training.select(F.lit("training").alias("kind"), "qid", "doc_id", "line")
@@ -250,7 +263,7 @@ def train_from_table(judgments: DataFrame, out_dir: str | None = None, iteration
     if out_dir is not None:
         judgments_quarantine(judgments).write.mode("overwrite").parquet(
             os.path.join(out_dir, "quarantine"))
-        result.write.mode("overwrite").parquet(os.path.join(out_dir, "weights"))
+        result = write_table(result, os.path.join(out_dir, "weights"))
         stats_frame(spark, stats).write.mode("overwrite").parquet(os.path.join(out_dir, "scale"))
     return result
 
@@ -321,7 +334,7 @@ def evaluate_from_table(judgments: DataFrame, models: Mapping[str, Sequence[floa
     docs = materialize(split_documents(current_judgments(judgments), "test"), "test-docs")
     per_query = score_and_grade(docs, models, fit_max_abs(docs), k)
     if out_dir is not None:
-        per_query.write.mode("overwrite").parquet(os.path.join(out_dir, "per_query"))
+        per_query = write_table(per_query, os.path.join(out_dir, "per_query"))
         (per_query.groupBy("model").agg(F.count(F.lit(1)).alias("n_queries"),
                                         F.avg("ndcg_positional").alias("mean_positional"),
                                         F.avg("ndcg_graded").alias("mean_graded"))
@@ -341,7 +354,7 @@ def evaluate_with_train_scale(judgments: DataFrame, models: Mapping[str, Sequenc
                                             F.avg("ndcg_graded").alias("mean_graded"))
     if out_dir is not None:
         stats_frame(spark, stats).write.mode("overwrite").parquet(os.path.join(out_dir, "scale"))
-        result.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
+        result = write_table(result, os.path.join(out_dir, "metrics"))
     return result
 
 

@@ -175,14 +175,16 @@ def contradictory_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = training_lines(_judged(spark, tables_dir, "train.txt"))
-    write_lines(lines, scratch_path(spark, "training-export"))
+    base = scratch_path(spark, "training-export")
+    lines = jobs.write_table(training_lines(_judged(spark, tables_dir, "train.txt")), base + "/table")
+    write_lines(lines, base + "/text")
     return lines
 
 
 def candidates_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = candidate_lines(_judged(spark, tables_dir, "test.txt"))
-    write_lines(lines, scratch_path(spark, "candidates-export"))
+    base = scratch_path(spark, "candidates-export")
+    lines = jobs.write_table(candidate_lines(_judged(spark, tables_dir, "test.txt")), base + "/table")
+    write_lines(lines, base + "/text")
     return lines
 
 
