@@ -121,7 +121,56 @@ SELECT regexp_extract(path, '(?:^|/)models/(.+?)/part-', 1) AS model,
 FROM l WHERE value <> ''
 """
 
+UNPIVOT_FEATURES = _CURRENT + """
+SELECT qid, doc_id, CAST(i AS INTEGER) AS feature_idx, features[i] AS value
+FROM cur CROSS JOIN range(1, 137) AS t(i)
+"""
+
+MAX_ABS_SCALE = _CURRENT + """
+, m AS (
+  SELECT list(mx ORDER BY i) AS mx FROM (
+    SELECT i, max(abs(features[i])) AS mx FROM cur CROSS JOIN range(1, 137) AS t(i) GROUP BY i)
+)
+SELECT qid, doc_id,
+       list_transform(features, lambda x, j: CASE WHEN m.mx[j] = 0 THEN x ELSE x / m.mx[j] END)
+         AS features
+FROM cur, m
+"""
+
+CANDIDATES_READ = r"""
+WITH s AS (
+  SELECT line_id, string_split(rtrim(value, '#'), '#') AS parts FROM candidate_lines
+), ok AS (
+  SELECT line_id, parts[1] AS qid, string_split(rtrim(parts[2], ':'), ':') AS payload
+  FROM s WHERE len(parts) = 2
+), bad AS (SELECT DISTINCT qid FROM ok WHERE len(payload) <> 2)
+SELECT line_id, qid, payload[1] AS doc_id,
+       CAST(string_split(rtrim(payload[2], ','), ',') AS DOUBLE[]) AS features
+FROM ok WHERE qid NOT IN (SELECT qid FROM bad)
+"""
+
+RANKINGS_READ = r"""
+WITH l AS (
+  SELECT line_id, CAST(split_part(value, chr(9), 1) AS BIGINT) AS qid,
+         regexp_extract(value, '\{(.*)\}$', 1) AS body
+  FROM ranking_lines
+), e AS (
+  SELECT line_id, qid,
+         regexp_extract_all(body, '([^=\[\]{}\t, ][^=\[\]{}\t,]*)=\[([^\]]*)\]', 1) AS names,
+         regexp_extract_all(body, '([^=\[\]{}\t, ][^=\[\]{}\t,]*)=\[([^\]]*)\]', 2) AS lists
+  FROM l
+)
+SELECT line_id, qid, names[i] AS model,
+       CASE WHEN lists[i] = '' THEN CAST([] AS BIGINT[])
+            ELSE CAST(string_split(lists[i], ', ') AS BIGINT[]) END AS doc_ids
+FROM e CROSS JOIN LATERAL range(1, len(names) + 1) AS t(i)
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "unpivot_features": UNPIVOT_FEATURES,
+    "max_abs_scale": MAX_ABS_SCALE,
+    "candidates_read": CANDIDATES_READ,
+    "rankings_read": RANKINGS_READ,
     "judgments_quarantine": JUDGMENTS_QUARANTINE,
     "feature_max_abs": FEATURE_MAX_ABS,
     "label_distribution": LABEL_DISTRIBUTION,
