@@ -10,8 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it has fewer splits.
+
+    A table stored as one file with one row group scans as a single task,
+    which would leave every per-row step (parsing, validation, scaling) on one
+    core. Large inputs already have more splits than cores and pass through
+    unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
