@@ -9,9 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables of text lines whose parsing is the heavy per-row work.
+TEXT_TABLES = ("judged_lines", "candidate_lines", "ranking_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")))
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    Text-line tables are spread over the cores (see :func:`spread`).
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
