@@ -115,3 +115,38 @@ def candidates(lines):
         d, vals = p.rstrip(":").split(":")
         kept[lid] = (q, d, [float(x) for x in vals.rstrip(",").split(",")])
     return kept, reasons
+
+
+def letor(lines):
+    """lines: (line_id, file, value) -> list of dicts qid, doc_id, label, features, file."""
+    parsed = []
+    width = 0
+    for lid, f, v in sorted(lines):
+        body = re.sub(r"#.*$", "", v.replace("\r", ""), flags=re.S).strip()
+        if not body:
+            continue
+        tok = body.split()
+        pairs = {int(t.split(":")[0]): float(t.split(":")[1]) for t in tok[2:]}
+        width = max([width] + list(pairs))
+        parsed.append((lid, f, int(tok[0]), int(tok[1][4:]), pairs, len(tok) - 2))
+    seen = {}
+    out = []
+    for lid, f, label, qid, pairs, n_pairs in parsed:
+        pos = seen.get(qid, 0)
+        seen[qid] = pos + 1
+        out.append({"qid": qid, "doc_id": pos, "label": label, "file": f, "n_pairs": n_pairs,
+                    "features": [pairs.get(i, 0.0) for i in range(1, width + 1)]})
+    return out
+
+
+def rankings(lines):
+    """lines: (line_id, value) -> list of (line_id, qid, name, ids) with identical lines once."""
+    first = {}
+    for lid, v in sorted(lines):
+        first.setdefault(v, lid)
+    out = []
+    for v, lid in first.items():
+        qid, body = v.split("\t")
+        for name, ids in re.findall(r"([^=\[\]{}\t, ][^=\[\]{}\t,]*)=\[([^\]]*)\]", body):
+            out.append((lid, int(qid), name, [int(x) for x in ids.split(", ")] if ids else []))
+    return out
