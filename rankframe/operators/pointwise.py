@@ -18,13 +18,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankframe.functions.vectors import check_width, dot_literal, scaled_vector
 from rankframe.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within_groups
 from rankframe.operators.scoring import linear_score
-from rankframe.sources.models import weights_frame
 
 
 def _training_vectors(docs: DataFrame, max_abs: Sequence[float]) -> DataFrame:
@@ -32,8 +31,7 @@ def _training_vectors(docs: DataFrame, max_abs: Sequence[float]) -> DataFrame:
                        F.col("label").cast("double").alias("_y"))
 
 
-def pointwise_train_linear(docs: DataFrame, max_abs: Sequence[float],
-                           name: str = "lir") -> list[float]:
+def pointwise_train_linear(docs: DataFrame, max_abs: Sequence[float]) -> list[float]:
     """Least-squares weights (bias first) of the label on scaled features."""
     lr = LinearRegression(featuresCol="_v", labelCol="_y", regParam=0.0, elasticNetParam=0.0,
                           fitIntercept=True, standardization=True, solver="normal")
@@ -42,7 +40,7 @@ def pointwise_train_linear(docs: DataFrame, max_abs: Sequence[float],
 
 
 def pointwise_train_logistic(docs: DataFrame, max_abs: Sequence[float],
-                             name: str = "lr", max_iter: int = 300, tol: float = 1e-10) -> list[float]:
+                             max_iter: int = 300, tol: float = 1e-10) -> list[float]:
     """Logistic-regression weights (bias first) of ``label > 0`` on scaled features."""
     data = _training_vectors(docs, max_abs).withColumn("_y", (F.col("_y") > 0).cast("double"))
     lr = LogisticRegression(featuresCol="_v", labelCol="_y", regParam=0.0, elasticNetParam=0.0,
@@ -106,9 +104,8 @@ def best_model_lists(candidates: DataFrame, linear: Sequence[float], logistic: S
     scores = score_candidates(candidates, {"LIR": linear, "LR": logistic})
     both = (scores.groupBy("line_id", "qid", "doc_id")
             .pivot("model", ["LIR", "LR"]).agg(F.first("score")))
-    relevant = (F.col("LR") > 0).cast("double")
-    gate = both.select("line_id", "qid", "doc_id", "LIR", "LR",
-                       (relevant * F.lit(1e300)).alias("_cls"))
+    relevant = (F.col("LR") > 0).cast("int")
+    gate = both.select("line_id", "qid", "doc_id", "LIR", "LR", relevant.alias("_cls"))
     num = F.col("doc_id").cast("long")
     lists = []
     for name, order in [("LIR", [F.col("LIR").desc(), num.asc(), F.col("line_id").asc()]),
@@ -125,6 +122,3 @@ def best_model_lists(candidates: DataFrame, linear: Sequence[float], logistic: S
         out = out.unionByName(part)
     return out
 
-
-def models_frame(spark: SparkSession, models: Mapping[str, Sequence[float]]) -> DataFrame:
-    return weights_frame(spark, models)

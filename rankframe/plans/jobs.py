@@ -7,7 +7,6 @@ gradients) reaches the driver.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Mapping, Sequence
 
@@ -25,7 +24,7 @@ from rankframe.sources.candidates import candidates_read
 from rankframe.sources.exports import candidate_lines, training_lines, write_lines
 from rankframe.sources.judgments import current_judgments, judgments_quarantine, split_documents
 from rankframe.sources.letor import letor_read
-from rankframe.sources.models import model_save, weights_frame
+from rankframe.sources.models import model_save
 from rankframe.sources.rankings import distinct_ranking_lines, rankings_export, rankings_read
 from rankframe.session import materialize
 
@@ -389,10 +388,3 @@ def step_size_sweep(judgments: DataFrame, steps: Sequence[float] = (1e-6, 1e-5,
     return spark.createDataFrame(rows, "step double, final_loss double, mean_positional double, "
                                        "mean_graded double, n_queries long")
 
-
-def models_table(spark: SparkSession, models: Mapping[str, Sequence[float]]) -> DataFrame:
-    return weights_frame(spark, models)
-
-
-def mean_of(values: Sequence[float]) -> float | None:
-    return None if not values else math.fsum(values) / len(values)
