@@ -75,6 +75,11 @@ def max_abs_scale(docs: DataFrame, max_abs: Sequence[float] | None = None,
     return docs.withColumn(features, scaled_vector(features, max_abs, bias=bias))
 
 
+def add_bias(docs: DataFrame, features: str = "features") -> DataFrame:
+    """Prepend the constant 1.0 (the bias input) to every feature vector."""
+    return docs.withColumn(features, F.array_prepend(F.col(features), F.lit(1.0)))
+
+
 def feature_summary(docs: DataFrame, features: str = "features") -> DataFrame:
     """Count, min, max, mean, sample standard deviation, sum and share of zeros."""
     long = docs.select(F.posexplode(features).alias("_pos", "v"))

@@ -44,6 +44,17 @@ def graded_gain(label: Column) -> Column:
     return F.pow(F.lit(2.0), label.cast("double")) - F.lit(1.0)
 
 
+def positional_gain(n: Column, ideal: Column) -> Column:
+    """Gain of a document at 1-based ideal position ``ideal`` in a query of ``n``: n - ideal + 1."""
+    return (n - ideal + F.lit(1)).cast("double")
+
+
+def dcg_at_k(ranked: DataFrame, keys: Sequence[str], gain: Column, discount, k: int) -> DataFrame:
+    """Per group: ``dcg = Σ_{rank <= k} gain / discount(rank)`` over rows with a ``rank`` column."""
+    term = F.when(F.col("rank") <= F.lit(int(k)), gain / discount(F.col("rank"))).otherwise(F.lit(0.0))
+    return ranked.groupBy(*keys).agg(F.sum(term).alias("dcg"))
+
+
 def positional_idcg(n: Column, k: int) -> Column:
     """``Σ_{i=1}^{min(k,n)} (n - i + 1) / max(1, log2 i)`` for a query of n documents."""
     return F.aggregate(F.sequence(F.lit(1), F.least(F.lit(int(k)), n.cast("int"))), F.lit(0.0),
@@ -71,7 +82,7 @@ def positional_ndcg(scores: DataFrame, docs: DataFrame, k: int = 5,
                           direction_order("score", score_direction), k, "rank")
     gains = (top.join(ideal, ["qid", "doc_id"]).join(sizes, "qid")
              .select("qid", "model", "n_docs",
-                     ((F.col("n_docs") - F.col("ideal") + F.lit(1)).cast("double")
+                     (positional_gain(F.col("n_docs"), F.col("ideal"))
                       / positional_discount(F.col("rank"))).alias("_g")))
     return (gains.groupBy("qid", "model")
             .agg(F.first("n_docs").alias("n_docs"), F.sum("_g").alias("dcg"))

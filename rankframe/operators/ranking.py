@@ -90,6 +90,13 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return normal.unionByName(ranked_hot.select(*normal.columns))
 
 
+def assign_doc_ids(rows: DataFrame, order: str = "line_id", query: str = "qid",
+                   name: str = "doc_id", max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Number each query's rows from 0 in ``order`` (source order for text lines)."""
+    ranked = rank_within_groups(rows, [query], [order], "_pos", max_group_rows)
+    return ranked.withColumn(name, (F.col("_pos") - 1).cast("long")).drop("_pos")
+
+
 def direction_order(value: str, direction: str, tiebreak: str = "doc_id") -> list[Column]:
     """Order by ``value`` in ``direction`` ('asc' or 'desc'), ties to smaller ``tiebreak``."""
     if direction not in ("asc", "desc"):

@@ -21,7 +21,7 @@ from rankframe.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within_grou
 from rankframe.operators.pointwise import rank_candidates, score_candidates
 from rankframe.operators.scoring import linear_score
 from rankframe.sources.candidates import candidates_read
-from rankframe.sources.exports import candidate_lines, training_lines, write_lines
+from rankframe.sources.exports import candidate_lines, metrics_export, training_lines, write_lines
 from rankframe.sources.judgments import current_judgments, judgments_quarantine, split_documents
 from rankframe.sources.letor import letor_read
 from rankframe.sources.models import model_save
@@ -97,13 +97,12 @@ def evaluate_job(lines: DataFrame, weights: Sequence[float], out_dir: str | None
     stats = fit_max_abs(docs)
     scores = linear_score(docs, {"model": list(weights)}, stats)
     per_query = positional_ndcg(scores, docs, k)
-    result = mean_ndcg(per_query)
-    if out_dir is not None:
-        row = result.first()
-        text = "" if row["mean_ndcg"] is None else repr(float(row["mean_ndcg"]))
-        spark.createDataFrame([(text,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(out_dir, "mean_ndcg"))
-    return result
+    if out_dir is None:
+        return mean_ndcg(per_query)
+    metrics_export(per_query, os.path.join(out_dir, "per_query"))
+    per_query = spark.read.parquet(os.path.join(out_dir, "per_query", "table"))
+    metrics_export(mean_ndcg(per_query), os.path.join(out_dir, "mean_ndcg"), "mean_ndcg")
+    return spark.read.parquet(os.path.join(out_dir, "mean_ndcg", "table"))
 
 
 # ----- pointwise ranking of candidate lines -------------------------------

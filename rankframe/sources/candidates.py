@@ -41,11 +41,16 @@ def _bad_queries(split: DataFrame) -> DataFrame:
             .select(F.col("_parts")[0].alias("qid")).distinct())
 
 
+def drop_malformed_queries(split: DataFrame) -> DataFrame:
+    """Kept lines (with ``_parts``/``_payload``) minus every line of a query with a bad payload."""
+    return (split.withColumn("qid", F.col("_parts")[0])
+            .join(_bad_queries(split), "qid", "left_anti"))
+
+
 def candidates_read(lines: DataFrame) -> DataFrame:
     """``line_id, qid, doc_id, features`` of the kept lines of kept queries."""
     split = _split_lines(lines).where("_line_ok")
-    kept = (split.withColumn("qid", F.col("_parts")[0])
-            .join(_bad_queries(split), "qid", "left_anti"))
+    kept = drop_malformed_queries(split)
     values = F.split(F.regexp_replace(F.col("_payload")[1], ",+$", ""), ",", -1)
     checked = F.when(F.col("_payload").isNull(), F.lit(None)).when(
         F.forall(values, lambda v: v.rlike(_NUM)), values).otherwise(

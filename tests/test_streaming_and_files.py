@@ -111,7 +111,7 @@ def test_train_job_model_round_trip(spark, data_dir, tmp_dir):
     assert abs(weights[0]) < 1e-12
     result = jobs.evaluate_job(lines, back["listwise"], tmp_dir).first()
     assert result["n_queries"] > 0 and 0 < result["mean_ndcg"] <= 1
-    text = spark.read.text(os.path.join(tmp_dir, "mean_ndcg")).first()[0]
+    text = spark.read.text(os.path.join(tmp_dir, "mean_ndcg", "text")).first()[0]
     assert float(text) == pytest.approx(result["mean_ndcg"])
 
 
