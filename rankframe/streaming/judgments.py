@@ -43,6 +43,20 @@ def read_stream(spark: SparkSession, source: str, pattern: str | None = None,
     return reader.parquet(source)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep deduplication state in RocksDB unless the session chose a provider.
+
+    The set of seen judgment ids grows with the input; RocksDB keeps it on
+    local disk with checkpointed changes instead of in executor memory.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -78,6 +92,7 @@ def ingest(spark: SparkSession, source: str, pattern: str | None, table_path: st
 def daily_counts(spark: SparkSession, source: str, pattern: str | None, out_path: str, checkpoint: str,
                  width: int = FEATURE_WIDTH, max_files_per_trigger: int | None = None) -> None:
     """Distinct valid judgment records per UTC day and label, rewritten after each batch."""
+    _use_disk_state(spark)
     valid = valid_judgments(read_stream(spark, source, pattern, max_files_per_trigger), width)
     counts = (valid.dropDuplicates(["judgment_id"])
               .groupBy(utc_date("judged_at").alias("day"), "label")
@@ -92,6 +107,7 @@ def daily_counts(spark: SparkSession, source: str, pattern: str | None, out_path
 def running_max_abs(spark: SparkSession, source: str, pattern: str | None, out_path: str, checkpoint: str,
                     width: int = FEATURE_WIDTH, max_files_per_trigger: int | None = None) -> None:
     """Max-abs per feature and distinct valid rows seen, rewritten after each batch."""
+    _use_disk_state(spark)
     valid = valid_judgments(read_stream(spark, source, pattern, max_files_per_trigger), width)
     stats = (valid.dropDuplicates(["judgment_id"])
              .select(F.posexplode("features").alias("_pos", "v"))
@@ -110,6 +126,7 @@ def score_stream(spark: SparkSession, source: str, pattern: str | None, out_path
                  weights: Sequence[float], max_abs: Sequence[float], width: int = FEATURE_WIDTH,
                  max_files_per_trigger: int | None = None) -> None:
     """Append ``judgment_id, qid, doc_id, score`` for each distinct valid row."""
+    _use_disk_state(spark)
     valid = valid_judgments(read_stream(spark, source, pattern, max_files_per_trigger), width)
     scored = linear_score(valid.dropDuplicates(["judgment_id"]), {"m": list(weights)}, max_abs,
                           keys=("judgment_id", "qid", "doc_id"))
