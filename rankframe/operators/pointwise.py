@@ -104,21 +104,21 @@ def best_model_lists(candidates: DataFrame, linear: Sequence[float], logistic: S
     scores = score_candidates(candidates, {"LIR": linear, "LR": logistic})
     both = (scores.groupBy("line_id", "qid", "doc_id")
             .pivot("model", ["LIR", "LR"]).agg(F.first("score")))
-    relevant = (F.col("LR") > 0).cast("int")
-    gate = both.select("line_id", "qid", "doc_id", "LIR", "LR", relevant.alias("_cls"))
-    num = F.col("doc_id").cast("long")
-    lists = []
-    for name, order in [("LIR", [F.col("LIR").desc(), num.asc(), F.col("line_id").asc()]),
-                        ("LR", [F.col("LR").desc(), num.asc(), F.col("line_id").asc()]),
-                        ("0-1", [F.col("_cls").desc(), F.col("LIR").desc(), num.asc(),
-                                 F.col("line_id").asc()]),
-                        ("1-0", [F.col("_cls").asc(), F.col("LIR").asc(), num.desc(),
-                                 F.col("line_id").desc()])]:
-        ranked = rank_within_groups(gate.withColumn("model", F.lit(name)), ["qid", "model"],
-                                    order, "rank", max_group_rows)
-        lists.append(ranked.select("qid", "model", "rank", "doc_id"))
-    out = lists[0]
-    for part in lists[1:]:
-        out = out.unionByName(part)
-    return out
+    cls = (F.col("LR") > 0).cast("double")
+    num = F.col("doc_id").cast("long").cast("double")
+    line = F.col("line_id").cast("double")
+    zero = F.lit(0.0)
+    # Every list's order as the same four ascending keys, so one ranking
+    # pass over (qid, list) serves all four lists.
+    orders = {"LIR": (-F.col("LIR"), num, line, zero),
+              "LR": (-F.col("LR"), num, line, zero),
+              "0-1": (-cls, -F.col("LIR"), num, line),
+              "1-0": (cls, F.col("LIR"), -num, -line)}
+    per_list = F.array(*[F.struct(F.lit(name).alias("model"), *[k.alias(f"_k{i}") for i, k in
+                                                                enumerate(keys)])
+                         for name, keys in orders.items()])
+    rows = both.select("qid", "doc_id", F.inline(per_list))
+    ranked = rank_within_groups(rows, ["qid", "model"], ["_k0", "_k1", "_k2", "_k3"], "rank",
+                                max_group_rows)
+    return ranked.select("qid", "model", "rank", "doc_id")
 
