@@ -38,14 +38,12 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 
-from rankframe.functions.vectors import dot_lambda_sql, dot_literal
+from rankframe.functions.vectors import dot_literal
 from rankframe.operators.scoring import model_inputs
 from rankframe.session import shuffle_partitions
 
 # With |z| at most this, exp(z) neither overflows nor loses precision.
 _SAFE_SCORE_BOUND = 300.0
-# Rows x width from which scores are compiled rather than interpreted.
-_COMPILED_SCORE_MIN_VALUES = 100_000_000
 
 
 def _vector_sum(vec, weight):
@@ -66,7 +64,7 @@ class QueryLayout:
     """
 
     def __init__(self, docs: DataFrame, max_abs: Sequence[float], own_scale: bool = True,
-                 n_partitions: int | None = None, compiled_scores: bool | None = None):
+                 n_partitions: int | None = None, compiled_scores: bool = False):
         spark = docs.sparkSession
         self.spark = spark
         self.width = len(max_abs) + 1
@@ -78,11 +76,10 @@ class QueryLayout:
         if self.n_docs == 0:
             raise ValueError("no documents to train on")
         self.label_shift = float(head["ymax"])
-        # Unrolled scores compile once per weight vector, which pays off only
-        # when there are many rows per task; small inputs use a lambda instead.
-        if compiled_scores is None:
-            compiled_scores = self.n_docs * self.width >= _COMPILED_SCORE_MIN_VALUES
-        self.compiled_scores = compiled_scores
+        # The lambda form of the score is faster than the unrolled sum at every
+        # size measured (see ``dot_literal``), and it does not recompile when
+        # only the weights change.
+        self.compiled_scores = bool(compiled_scores)
         target = max(1, math.ceil(self.n_docs / n))
         hot = (base.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > F.lit(target)).collect())
@@ -117,9 +114,7 @@ class QueryLayout:
         self.docs.unpersist()
 
     def _score(self, weights: Sequence[float]):
-        if self.compiled_scores:
-            return dot_literal("_x", weights)
-        return F.expr(dot_lambda_sql("_x", weights))
+        return dot_literal("_x", weights, unrolled=self.compiled_scores)
 
     def _scored(self, weights: Sequence[float]) -> DataFrame:
         """Rows with ``_z`` (score), ``_c`` (shift) and ``_e = exp(_z - _c)``."""
