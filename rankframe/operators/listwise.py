@@ -44,6 +44,8 @@ from rankframe.session import shuffle_partitions
 
 # With |z| at most this, exp(z) neither overflows nor loses precision.
 _SAFE_SCORE_BOUND = 300.0
+# Default layouts keep at least this many documents per partition.
+_MIN_DOCS_PER_PARTITION = 1_000
 
 
 def _vector_sum(vec, weight):
@@ -68,13 +70,18 @@ class QueryLayout:
         spark = docs.sparkSession
         self.spark = spark
         self.width = len(max_abs) + 1
-        n = int(n_partitions or shuffle_partitions(spark))
         base = model_inputs(docs, max_abs).select(
             "qid", "doc_id", F.col("label").cast("double").alias("_y"), "_x")
         head = base.agg(F.count(F.lit(1)).alias("n"), F.max("_y").alias("ymax")).first()
         self.n_docs = int(head["n"])
         if self.n_docs == 0:
             raise ValueError("no documents to train on")
+        # The session's shuffle partition count, but no partition smaller than
+        # _MIN_DOCS_PER_PARTITION documents: an explicit repartition is not
+        # coalesced by adaptive execution.
+        n = int(n_partitions or max(1, min(shuffle_partitions(spark),
+                                           math.ceil(self.n_docs / _MIN_DOCS_PER_PARTITION))))
+        self.n_partitions = n
         self.label_shift = float(head["ymax"])
         # The lambda form of the score is faster than the unrolled sum at every
         # size measured (see ``dot_literal``), and it does not recompile when
