@@ -150,3 +150,27 @@ def test_pointwise_fits_reach_their_optimum(spark, raw):
         w -= 2.0 * x.T @ (p - b) / len(b)
     assert np.all(np.isfinite(w_log))
     assert logloss(w_log) <= logloss(w) * 1.001
+
+
+def test_letor_files_keep_line_order_across_splits(spark, tmp_dir):
+    from rankframe.sources.letor import letor_read, read_letor_files
+    folder = os.path.join(tmp_dir, "letor")
+    os.makedirs(folder)
+    expected = {}
+    for name, qids in (("a.txt", (1, 2)), ("b.txt", (3,))):
+        rows = []
+        for q in qids:
+            for d in range(40):
+                rows.append(f"{d % 5} qid:{q} 1:{d} 2:{q}.5 # note {d}")
+                expected[(q, d)] = float(d)
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = read_letor_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        got = {(r["qid"], r["doc_id"]): r["features"][0] for r in letor_read(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected
