@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 MAX_MODEL_ROWS = 1_000_000
 
 _NAME_PATTERN = r"(?:^|/)models/(.+?)/part-"
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
 def model_load(model_files: DataFrame) -> DataFrame:
@@ -31,9 +32,12 @@ def model_load(model_files: DataFrame) -> DataFrame:
                      F.regexp_replace("value", r"^\s+|\s+$", "").alias("value"))
              .where(F.col("value") != F.lit("")))
     w = Window.partitionBy("model").orderBy("path", "line_no")
+    # Checked explicitly, so a bad value fails the job whatever the ANSI setting.
+    checked = F.when(F.col("value").rlike(_NUMBER), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("model weight is not a number: "), F.col("value"))))
     return lines.select("model",
                         (F.row_number().over(w) - 1).cast("int").alias("feature_idx"),
-                        (F.col("value").cast("double") + F.lit(0.0)).alias("weight"))
+                        (checked.cast("double") + F.lit(0.0)).alias("weight"))
 
 
 def read_model_lines(spark: SparkSession, folder: str) -> DataFrame:

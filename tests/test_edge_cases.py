@@ -122,3 +122,10 @@ def test_width_mismatch_fails(spark):
         linear_score(docs, {"m": [0.0, 1.0]}, [1.0, 1.0])
     with pytest.raises(PySparkException):
         linear_score(docs, {"m": [0.0, 1.0]}, [1.0]).collect()
+
+
+def test_model_bad_value_fails(spark):
+    df = spark.createDataFrame([("models/m/part-00000", 1, "1.5"), ("models/m/part-00000", 2, "abc")],
+                               "path string, line_no int, value string")
+    with pytest.raises(PySparkException):
+        model_load(df).collect()
