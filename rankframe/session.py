@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,22 +42,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; jobs put
-    their intermediate tables, stream checkpoints and training state under it.
-    When a session has no such folder (a local run), one is created under the
-    system temporary folder and registered with the session.
+    their intermediate tables, stream checkpoints and training state under it,
+    and a session without it is refused. Only a session whose executors run in
+    the driver's own process gets a folder under the system temporary folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
-    local = tempfile.mkdtemp(prefix="rankframe-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    if not conf_dir:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        conf_dir = tempfile.mkdtemp(prefix="rankframe-")
+    sc.setCheckpointDir(conf_dir)
+    return sc.getCheckpointDir() or conf_dir
+
+
+# Intermediate tables that this process has written and not yet removed, with their sessions.
+_written: dict[str, SparkSession] = {}
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -78,5 +83,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     table rather than recomputing it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _written[path] = df.sparkSession
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.scratch = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.scratch)
+
+
+def _remove(path: str) -> None:
+    spark = _written.pop(path, None)
+    if spark is not None:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    """At the end of the process, remove the intermediate tables that results may have read until now."""
+    for path in list(_written):
+        try:
+            _remove(path)
+        except Exception:  # the session may have ended before
+            _written.clear()
