@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rankframe.llm.arrays import per_chunk
 from rankframe.llm.tokens import ENCODE_BYTES, encoder
+from rankframe.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -93,3 +94,14 @@ def pack(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     return dealt.groupBy("packing_group").applyInPandas(pack_group, schema)
+
+
+def pack_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The packing plan of ``docs`` (``doc_id``, ``text``): each piece's place and the checksum of its ids.
+
+    The ids themselves stay out of the shuffle; a reader cuts them from the document by ``start`` and
+    ``length``, and ``ids_crc32`` tells whether they are the same.
+    """
+    pieces = cut_documents(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    pieces = materialize(pieces, "pieces")
+    return pack(pieces, pieces.count())

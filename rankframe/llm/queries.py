@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rankframe.llm import decontamination, jaccard_join, packing, repeats, token_files
+from rankframe.llm import (chat, decontamination, jaccard_join, language, licenses, packing, quality, repeats,
+                           token_files, url_rules)
 from rankframe.llm.tokens import tokenizer_file
-from rankframe.session import materialize, read_table, scratch_path
+from rankframe.session import read_table, scratch_path
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into training sequences of 1024 ids: one row for each piece."""
-    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
-    pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), "pieces")
-    return packing.pack(pieces, pieces.count())
+    return packing.pack_table(read_table(spark, tables_dir, "documents"), tokenizer_file())
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +44,35 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: nine tenths of the three-word shingles shared."""
     return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measures and whether it and its host pass the rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return quality.judge(docs, keep_text=False).select("doc_id", "quality.*")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The URL rule that decides on each page, and its verdict."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, then read back: its turns and learned text as digests."""
+    return chat.conversation_digests(chat.format_conversations(turns))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence sentences and licences that every document states."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document and web page, from text, markup, address and host.
+
+    A document's ``source`` stands for its host; the documents' labels train the letter statistics.
+    """
+    docs, pages = (read_table(spark, tables_dir, name) for name in ("documents", "pages"))
+    rows = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(
+        language.page_rows(pages), allowMissingColumns=True)
+    return language.identify(rows, language.train_letters(docs))
