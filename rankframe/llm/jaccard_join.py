@@ -1,18 +1,17 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Jaccard distance is a metric, which the join uses throughout:
+Jaccard distance is a metric, and so is the distance between profiles, which count a set's shingles by
+hash class: it never exceeds the number of shingles in which two sets differ. The join uses both:
 
 * Equal shingle sets have distance 0 and are joined first, as one class.
 * Pivots open regions. Two sets within the radius share a shingle among the rarest few of each, so the
   sets that hold one such shingle form a region, and the smallest set code among them is its pivot.
-  Distances are computed from each set to its pivots only, not between all members.
-* Members within the radius of the pivot are linked through it. Those beyond it are compared in a second
-  round, only with members whose distance to the pivot differs by no more than the radius (the triangle
-  inequality allows no others), and only if nothing links the two yet. A region too large for one task is
-  divided, and its boundary sets are copied, so that every two parts still meet.
-
-The second round first compares shingle counts over hash classes, another metric that never exceeds the
-first; only pairs that pass it are verified on the sets themselves.
+  Distances are computed from each set to its pivots only, not between all members: first between the
+  profiles, then, where those allow a link, between the sets themselves.
+* Members within the radius of the pivot are linked through it. Where others remain, the region's members
+  are compared in a second round, each only with those whose distance to the pivot is so similar that the
+  triangle inequality allows a link, and only if nothing links the two yet. A region too large for one
+  task is divided, and its sets are copied, so that every two parts still meet.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rankframe.llm.arrays import mix, per_chunk, row_chunks, window_codes, words_of
 from rankframe.llm.components import connected_components
-from rankframe.session import materialize
+from rankframe.session import discard, materialize
 
 #: Counters of the shingle frequencies that order shingles from rare to common.
 FREQUENCY_CLASSES = 1 << 16
@@ -95,80 +94,103 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         place = np.arange(len(codes)) - first[row]
         edges = np.append(0, np.cumsum(most)).astype(np.int32)
         rare = pa.ListArray.from_arrays(pa.array(edges), pa.array(ordered[place < most[row]].view(np.int64)))
+        profile = np.bincount(row * PROFILE_CLASSES + (codes >> np.uint64(56)).astype(np.int64),
+                              minlength=len(counts) * PROFILE_CLASSES).astype(np.uint8)
+        profiles = [x.tobytes() for x in profile.reshape(-1, PROFILE_CLASSES)]
         return pa.record_batch([chunk.column(0), pa.array(counts), pa.array(set_codes(codes, first).view(np.int64)),
-                                rare], names=["doc_id", "n_shingles", "set", "rare"])
-    return docs.mapInArrow(per_chunk(prefix), "doc_id long, n_shingles long, set long, rare array<long>")
+                                rare, pa.array(profiles, pa.binary())],
+                               names=["doc_id", "n_shingles", "set", "rare", "profile"])
+    return docs.mapInArrow(per_chunk(prefix), "doc_id long, n_shingles long, set long, rare array<long>, profile binary")
+
+
+def _profiles(column: pa.Array) -> np.ndarray:
+    """A profile column as a table of counts. They are kept modulo 256 and compared on that circle."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PROFILE_CLASSES)
 
 
-def _stored_sets(docs: DataFrame, members: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Shingle codes and count profile of each wanted set, read from its first document."""
-    sources = (members.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")))
+def _apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Distance of profiles: at most the number of shingles that only one of two sets holds."""
+    difference = left - right
+    return np.minimum(difference, -difference).sum(axis=1, dtype=np.int64)
+
+
+def _pivot_distances(stars: DataFrame, classes: DataFrame) -> DataFrame:
+    """Profile distance of each pivot ``a`` and set ``b``, with both set sizes."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = _apart(_profiles(batch.column(4)), _profiles(batch.column(5)))
+            yield pa.record_batch([*batch.columns[:4], pa.array(apart)], names=[*batch.schema.names[:4], "apart"])
+    side = lambda x: classes.select(F.col("set").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                                    F.col("profile").alias(f"profile_{x}"))
+    return (stars.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "profile_a", "profile_b")
+            .mapInArrow(measure, "a long, b long, n_a long, n_b long, apart long"))
+
+
+def _stored_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The shingle codes of each set in ``pairs``, read from its first document."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sources = classes.select("set", "doc_id").join(wanted, "set")
 
     def read(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        codes, first = shingle_sets(chunk.column(2), size)
-        row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        profile = np.bincount(row * PROFILE_CLASSES + (codes >> np.uint64(56)).astype(np.int64),
-                              minlength=(len(first) - 1) * PROFILE_CLASSES).astype(np.uint8)
+        codes, first = shingle_sets(chunk.column("text"), size)
         values = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        profiles = [x.tobytes() for x in profile.reshape(-1, PROFILE_CLASSES)]
-        same = set_codes(codes, first).view(np.int64) == chunk.column(1).to_numpy()
-        return pa.record_batch([chunk.column(1), pa.array(values, pa.binary()), pa.array(profiles, pa.binary())],
-                               names=["set", "codes", "profile"]).filter(pa.array(same))
-    return (docs.join(sources, "doc_id").select("doc_id", "set", "text")
-            .mapInArrow(per_chunk(read), "set long, codes binary, profile binary").dropDuplicates(["set"]))
+        same = set_codes(codes, first).view(np.int64) == chunk.column("set").to_numpy()
+        return pa.record_batch([chunk.column("set"), pa.array(values, pa.binary())],
+                               names=["set", "codes"]).filter(pa.array(same))
+    return (docs.join(sources, "doc_id").select("set", "text")
+            .mapInArrow(per_chunk(read), "set long, codes binary").dropDuplicates(["set"]))
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Intersection and union sizes of each pair ``a``, ``b`` of set codes."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, union = [], []
+            linked = []
             for left, right in zip(batch.column(2), batch.column(3)):
                 left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 if len(left) > len(right):
                     left, right = right, left
-                at = np.searchsorted(right, left)
-                shared.append(int((right[np.minimum(at, len(right) - 1)] == left).sum()))
-                union.append(len(left) + len(right) - shared[-1])
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(shared, pa.int64()),
-                                   pa.array(union, pa.int64())], names=["a", "b", "shared", "total"])
-    return (pairs.join(sets.select(F.col("set").alias("a"), F.col("codes").alias("left")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("codes").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(measure, "a long, b long, shared long, total long"))
+                at = np.minimum(np.searchsorted(right, left), len(right) - 1)
+                shared = int((right[at] == left).sum())
+                linked.append(100 * shared >= percent * (len(left) + len(right) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    sets = materialize(_stored_sets(docs, classes, pairs, size), "sets")
+    found = (pairs.join(sets.select(F.col("set").alias("a"), F.col("codes").alias("left")), "a")
+             .join(sets.select(F.col("set").alias("b"), F.col("codes").alias("right")), "b")
+             .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"))
+    found = materialize(found, "links")
+    discard(sets)
+    return found
 
 
 def _close_pairs(regions: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a region that may be similar though the pivot does not link them.
+    """Pairs within a region that may be similar though its pivot does not link them.
 
-    ``regions`` has ``shingle``, ``parts``, ``set``, ``n_shingles``, ``distance`` (to the pivot), ``root``
+    ``regions`` has ``shingle``, ``parts``, ``set``, ``n_shingles``, ``apart`` (from the pivot), ``root``
     and ``profile``. Each two of a region's parts make one group, so no group exceeds two parts.
     """
-    radius = 1 - percent / 100 + 1e-9
-    cells = (regions.withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+    cells = (regions.withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
-            size, distance, root, code = (table.column(c).to_numpy() for c in (
-                "n_shingles", "distance", "root", "set"))
-            profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
-            profile = profile.reshape(-1, PROFILE_CLASSES)
+            size, apart, root, code = (table.column(c).to_numpy() for c in ("n_shingles", "apart", "root", "set"))
+            profile = _profiles(table.column("profile"))
             a, b = [], []
             for i in range(len(code) - 1):
-                end = np.searchsorted(distance, distance[i] + radius, side="right")
-                near = np.arange(i + 1, end)
-                near = near[(root[near] != root[i]) & ((distance[near] > radius) | (distance[i] > radius))]
-                apart = profile[near] - profile[i]
-                apart = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
-                near = near[apart * (100 + percent) <= (100 - percent) * (size[near] + size[i])]
+                near = np.arange(i + 1, len(code))
+                most = (100 - percent) * (size[i] + size[near])
+                near = near[(root[near] != root[i]) & ((apart[near] - apart[i]) * (100 + percent) <= most)]
+                most = (100 - percent) * (size[i] + size[near])
+                near = near[_apart(profile[near], profile[i]) * (100 + percent) <= most]
                 a.append(np.full(len(near), code[i]))
                 b.append(code[near])
-            if a:
+            if a and any(map(len, a)):
                 yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
-    columns = ["shingle", "low", "high", "set", "n_shingles", "distance", "root", "profile"]
+    columns = ["shingle", "low", "high", "set", "n_shingles", "apart", "root", "profile"]
     return (cells.select(columns).repartition("shingle", "low", "high")
-            .sortWithinPartitions("shingle", "low", "high", "distance")
+            .sortWithinPartitions("shingle", "low", "high", "apart")
             .mapInArrow(compare, "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -204,35 +226,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     members = materialize(_prefixes(docs, size, percent), "prefixes")
-    rare = members.select(F.explode("rare").alias("shingle"), "set", "n_shingles")
+    rare = members.select(F.explode("rare").alias("shingle"), "set")
     pivots = (rare.groupBy("shingle").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
               .where("pivot < last").drop("last"))
-    regions = materialize(rare.join(pivots, "shingle").distinct(), "regions")
-    stars = (regions.where("pivot <> set").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct())
-    wanted = regions.select("set").distinct()
-    sets = materialize(_stored_sets(docs, members.select("set", "doc_id"), wanted, size), "sets")
-    measured = materialize(_distances(stars, sets), "distances")
-    linked = F.col("shared") * 100 >= F.col("total") * percent
-    links = measured.where(linked).select("a", "b")
+    regions = materialize(rare.join(pivots, "shingle").where("pivot <> set").distinct(), "regions")
+    held = regions.select(F.explode(F.array("pivot", "set")).alias("set")).distinct()
+    classes = materialize(members.join(held, "set").groupBy("set").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("profile").alias("profile")), "classes")
+
+    stars = regions.select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
+    stars = materialize(_pivot_distances(stars, classes), "distances")
+    possible = stars.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    links = _similar(docs, classes, possible.select("a", "b"), size, percent)
     roots = connected_components(links)
 
-    far = (regions.join(measured.where(~linked).select(F.col("a").alias("pivot"), F.col("b").alias("set")),
-                        ["pivot", "set"]).select("shingle").distinct())
-    sizes = (regions.join(far, "shingle").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
-             .select("shingle", F.ceil(F.col("n") / REGION_PART).cast("int").alias("parts")))
-    distance = (measured.select(F.col("a").alias("pivot"), F.col("b").alias("set"),
-                                (1 - F.col("shared") / F.col("total")).alias("distance")))
-    open_regions = (regions.where("pivot <> set").join(sizes, "shingle").join(distance, ["pivot", "set"])
-                    .join(roots.withColumnRenamed("node", "set"), "set", "left")
-                    .join(sets.select("set", "profile"), "set")
-                    .withColumn("root", F.coalesce("root", "set")))
-    more = _distances(_close_pairs(open_regions, percent), sets).where(linked).select("a", "b")
-    more = materialize(more, "links")
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
-
-    rooted = members.drop("rare").join(roots.withColumnRenamed("node", "set"), "set", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "set"))
+    root = F.coalesce("root", "set")
+    apart = stars.select(F.col("a").alias("pivot"), F.col("b").alias("set"), "apart")
+    placed = regions.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root)
+    unsettled = (placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
+                 .where("r < s").select("shingle", F.ceil(F.col("n") / REGION_PART).cast("int").alias("parts")))
+    unsettled = (placed.join(unsettled, "shingle").join(apart, ["pivot", "set"])
+                 .join(classes.select("set", "n_shingles", "profile"), "set"))
+    close = materialize(_close_pairs(unsettled, percent), "pairs")
+    if not close.isEmpty():
+        roots = connected_components(links.unionByName(_similar(docs, classes, close, size, percent)))
+
+    rooted = members.drop("rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    rooted = rooted.withColumn("root", root)
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (rooted.join(least, "root", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
