@@ -32,17 +32,17 @@ def feature_max_abs(docs: DataFrame, features: str = "features") -> DataFrame:
                     (F.col("max_abs") + F.lit(0.0)).alias("max_abs")))
 
 
-def fit_max_abs(docs: DataFrame, features: str = "features") -> list[float]:
+def fit_max_abs(docs: DataFrame, features: str = "features", width: int | None = None) -> list[float]:
     """The max-abs statistics as a Python list in feature order.
 
     Only one value per feature reaches the driver. Features that never occur
-    (a width larger than every row) get 0, meaning "leave unchanged".
+    (a width larger than every row) get 0, meaning "leave unchanged". An empty
+    input has no statistics: it fails unless ``width`` says how many features there are.
     """
     rows = feature_max_abs(docs, features).collect()
-    if not rows:
+    if not rows and width is None:
         raise ValueError("cannot fit a scale on an empty input")
-    width = max(r["feature_idx"] for r in rows)
-    out = [0.0] * width
+    out = [0.0] * max([width or 0, *(r["feature_idx"] for r in rows)])
     for r in rows:
         out[r["feature_idx"] - 1] = float(r["max_abs"] or 0.0)
     return out

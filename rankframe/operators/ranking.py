@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankframe.session import materialize
+
 # Groups with more rows than this are ranked across several tasks.
 DEFAULT_MAX_GROUP_ROWS = 200_000
 # Above this many large groups their key list is joined rather than broadcast.
@@ -73,6 +75,9 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
               .sortWithinPartitions(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Range partitions are cut by a sample, so a second evaluation could cut elsewhere. Rows and
+    # offsets therefore both come from one written table.
+    tagged = materialize(tagged, "ranges")
     # One row per (range partition, group): bounded by ranges + large groups.
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_pid", *keys)

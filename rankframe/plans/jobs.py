@@ -26,7 +26,7 @@ from rankframe.sources.judgments import current_judgments, judgments_quarantine,
 from rankframe.sources.letor import letor_read
 from rankframe.sources.models import model_save
 from rankframe.sources.rankings import distinct_ranking_lines, rankings_export, rankings_read
-from rankframe.session import materialize
+from rankframe.session import child_names, materialize
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -39,14 +39,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def judged_file(lines: DataFrame, file: str | None) -> DataFrame:
+def judged_file(lines: DataFrame, file: str | None, width: int | None = FEATURE_WIDTH) -> DataFrame:
     """Documents of one judged text file (all files when ``file`` is None).
 
+    Vectors have ``width`` features whichever of them the file names; with None, as
+    many as it names.
+
     The parsed documents are written once to the shared scratch folder, since
     every job passes over them several times.
     """
     chosen = lines if file is None else lines.where(F.col("file") == F.lit(file))
-    return materialize(letor_read(chosen), "judged-docs")
+    return materialize(letor_read(chosen, width), "judged-docs")
 
 
 def weights_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
@@ -74,14 +77,15 @@ def train_listwise(docs: DataFrame, iterations: int = 10, step: float = 1e-4,
 # ----- listwise jobs over judged text --------------------------------------
 
 def train_job(lines: DataFrame, out_dir: str, iterations: int = 10, step: float = 1e-4,
-              file: str = "train.txt", name: str = "listwise") -> DataFrame:
+              file: str = "train.txt", name: str = "listwise",
+              width: int | None = FEATURE_WIDTH) -> DataFrame:
     """Judged text lines -> model text and scale table.
 
     The model is written to ``<out_dir>/models/<name>/`` as one weight per
     line, bias first; the scale statistics to ``<out_dir>/scale``.
     """
     spark = lines.sparkSession
-    docs = judged_file(lines, file)
+    docs = judged_file(lines, file, width)
     run, stats = train_listwise(docs, iterations, step)
     final = run.final if run.weights else [0.0] * (len(stats) + 1)
     model_save(final, os.path.join(out_dir, "models", name), spark)
@@ -90,11 +94,14 @@ def train_job(lines: DataFrame, out_dir: str, iterations: int = 10, step: float
 
 
 def evaluate_job(lines: DataFrame, weights: Sequence[float], out_dir: str | None = None,
-                 file: str = "test.txt", k: int = 5) -> DataFrame:
-    """Mean positional NDCG@k of one model on judged text lines (scale refitted)."""
+                 file: str = "test.txt", k: int = 5, width: int | None = FEATURE_WIDTH) -> DataFrame:
+    """Mean positional NDCG@k of one model on judged text lines (scale refitted).
+
+    Without any lines of the file there are 0 queries and the mean is null.
+    """
     spark = lines.sparkSession
-    docs = judged_file(lines, file)
-    stats = fit_max_abs(docs)
+    docs = judged_file(lines, file, width)
+    stats = fit_max_abs(docs, width=width)
     scores = linear_score(docs, {"model": list(weights)}, stats)
     per_query = positional_ndcg(scores, docs, k)
     if out_dir is None:
@@ -267,10 +274,11 @@ def train_from_table(judgments: DataFrame, out_dir: str | None = None, iteration
 
 
 def _recorded_iterations(spark: SparkSession, state_dir: str, width: int) -> dict[int, list[float]]:
-    try:
-        rows = spark.read.parquet(state_dir).collect()
-    except Exception:
+    records = [n for n in child_names(spark, state_dir) if n.startswith("iteration=")]
+    records = [f"{state_dir}/{n}" for n in records if "_SUCCESS" in child_names(spark, f"{state_dir}/{n}")]
+    if not records:
         return {}
+    rows = spark.read.option("basePath", state_dir).parquet(*records).collect()
     by_iter: dict[int, dict[int, float]] = {}
     for r in rows:
         by_iter.setdefault(int(r["iteration"]), {})[int(r["feature_idx"])] = float(r["weight"])

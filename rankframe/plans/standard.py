@@ -26,7 +26,7 @@ from rankframe.operators.scoring import label_softmax as softmax_labels
 from rankframe.operators.scoring import linear_score as score_linear
 from rankframe.operators.scoring import score_softmax as softmax_scores
 from rankframe.plans import jobs
-from rankframe.session import materialize, read_table, scratch_path, shuffle_partitions
+from rankframe.session import materialize, read_table, scratch_path
 from rankframe.sources import candidates as cand
 from rankframe.sources import judgments as jdg
 from rankframe.sources.current_table import merge_judgments, read_current, write_current
@@ -91,11 +91,10 @@ def judgments_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "judgments")
     cutoff = F.lit(DEFAULT_AS_OF).cast("timestamp")
     path = scratch_path(spark, "current-table")
-    n = shuffle_partitions(spark)
-    write_current(jdg.current_judgments(rows.where(F.col("judged_at") < cutoff)), path, n)
+    write_current(jdg.current_judgments(rows.where(F.col("judged_at") < cutoff)), path)
     batch = rows.where(F.col("judged_at") >= cutoff)
-    merge_judgments(spark, path, batch, n)
-    merge_judgments(spark, path, batch, n)
+    merge_judgments(spark, path, batch)
+    merge_judgments(spark, path, batch)
     return read_current(spark, path)
 
 
@@ -237,9 +236,10 @@ def train_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  scratch_path(spark, "train-from-table"))
 
 
-def train_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Train with progress kept in ``state_dir``; a later call with the same folder goes on from there."""
     return jobs.train_resume(read_table(spark, tables_dir, "judgments"),
-                             scratch_path(spark, "train-state"))
+                             state_dir or scratch_path(spark, "train-state"))
 
 
 def evaluate_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,15 +437,15 @@ def pointwise_evaluate_graded(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ----- streaming -----------------------------------------------------------------
 
-def _stream_source(tables_dir: str) -> tuple[str, str]:
-    """The judgments table as a stream source: its folder and a file-name filter."""
-    return tables_dir.rstrip("/"), "judgments.parquet"
+def _stream_source(tables_dir: str) -> tuple[str, None]:
+    """The judgments table as a stream source, be it one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/judgments.parquet*", None
 
 
 def judgments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-ingest")
     stream.ingest(spark, *_stream_source(tables_dir), f"{base}/current", f"{base}/quarantine",
-                  f"{base}/checkpoint", n_buckets=shuffle_partitions(spark))
+                  f"{base}/checkpoint")
     return read_current(spark, f"{base}/current")
 
 

@@ -59,14 +59,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
-# Intermediate tables that this process has written and not yet removed, with their sessions.
+# Scratch folders that this process has named and not yet removed, with their sessions.
 _written: dict[str, SparkSession] = {}
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/rankframe/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/rankframe/{name}-{uuid.uuid4().hex[:12]}"
+    _written[path] = spark
+    return path
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none when it does not exist. Any other failure is raised."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(conf)
+    return [x.getPath().getName() for x in system.listStatus(folder)] if system.exists(folder) else []
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -83,7 +93,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     table rather than recomputing it.
     """
     path = scratch_path(df.sparkSession, name)
-    _written[path] = df.sparkSession
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.scratch = path

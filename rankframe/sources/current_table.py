@@ -1,62 +1,70 @@
 """A stored table of current judgments, kept up to date by merging batches.
 
-The table is Parquet, partitioned by ``bucket = pmod(xxhash64(qid, doc_id), n)``.
-A merge reads only the buckets its batch touches (dynamic partition pruning on
-a broadcast list of at most ``n`` bucket numbers), keeps the latest row per
-(qid, doc_id) -- later ``judged_at``, ties to the larger ``judgment_id`` --
-stages the merged buckets in the shared scratch folder, and replaces just those
-buckets with a dynamic partition overwrite. Merging the same batch again gives
-the same table.
+The table is a folder of numbered parts: ``base-N`` holds the whole table as of N, ``changes-N`` the
+latest valid judgments of one batch. A merge writes its batch only. Reading takes the newest base and the
+changes after it, and keeps the latest row per (qid, doc_id) -- later ``judged_at``, ties to the larger
+``judgment_id``. After a number of merges a new base is written, so reads stay short.
+
+A part counts once Spark has marked it complete, so a merge that stops half-way changes nothing, and
+merging the same batch again gives the same table. Parts before the newest base are not read any more;
+they stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankframe import FEATURE_WIDTH
-from rankframe.session import scratch_path
+from rankframe.session import child_names
 from rankframe.sources.judgments import (CURRENT_COLUMNS, CURRENT_SCHEMA, latest_per_document,
                                          valid_judgments)
 
+# Changes that are read beside the base before a new base is written.
+MAX_CHANGES = 20
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("-")[2])
+
+
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The parts that make up the table now, the base first."""
+    names = sorted((n for n in child_names(spark, path) if n.startswith(("base-", "changes-"))), key=_number)
+    names = [n for n in names if "_SUCCESS" in child_names(spark, f"{path}/{n}")]
+    bases = [n for n in names if n.startswith("base-")]
+    since = _number(bases[-1]) if bases else 0
+    return bases[-1:] + [n for n in names if n.startswith("changes-") and _number(n) > since]
+
 
-def with_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("qid", "doc_id"), F.lit(int(n_buckets)))
-                           .cast("int"))
+def _write(spark: SparkSession, path: str, kind: str, rows: DataFrame) -> None:
+    """Write the next part; its number follows all there are, complete or not."""
+    numbers = [_number(n) for n in child_names(spark, path) if n.startswith(("base-", "changes-"))]
+    (rows.select(*CURRENT_COLUMNS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(f"{path}/{kind}-{max(numbers, default=0) + 1:09d}"))
 
 
-def write_current(current: DataFrame, path: str, n_buckets: int) -> None:
+def write_current(current: DataFrame, path: str) -> None:
     """Create (or replace) the stored table from current judgments."""
-    (with_bucket(current.select(*CURRENT_COLUMNS), n_buckets)
-     .repartition(int(n_buckets), "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    _write(current.sparkSession, path, "base", current)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
+    """The current judgments; none when nothing has been stored at ``path``."""
+    parts = _parts(spark, path)
+    if not parts:
+        return spark.createDataFrame([], CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    rows = spark.read.schema(CURRENT_SCHEMA).parquet(*(f"{path}/{n}" for n in parts)).select(*CURRENT_COLUMNS)
+    return rows if len(parts) == 1 and parts[0].startswith("base-") else latest_per_document(rows)
 
 
-def merge_judgments(spark: SparkSession, path: str, batch: DataFrame, n_buckets: int,
-                    width: int = FEATURE_WIDTH) -> int:
-    """Merge raw judgment rows into the stored table; returns the buckets rewritten.
+def merge_judgments(spark: SparkSession, path: str, batch: DataFrame, width: int = FEATURE_WIDTH,
+                    max_changes: int = MAX_CHANGES) -> None:
+    """Merge raw judgment rows into the stored table.
 
     Invalid batch rows change nothing. A batch row replaces the stored row of
     its (qid, doc_id) only when it is later (or equally late with a larger
     judgment_id); a new key is inserted.
     """
-    incoming = with_bucket(latest_per_document(valid_judgments(batch, width))
-                           .select(*CURRENT_COLUMNS), n_buckets)
-    stage = scratch_path(spark, "merge-stage")
-    incoming.write.mode("overwrite").partitionBy("bucket").parquet(stage + "/incoming")
-    incoming = spark.read.parquet(stage + "/incoming")
-    touched = incoming.select("bucket").distinct()
-    n_touched = touched.count()
-    if n_touched == 0:
-        return 0
-    stored = spark.read.schema(CURRENT_SCHEMA).parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = latest_per_document(stored.unionByName(incoming.select(*stored.columns)))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage + "/merged")
-    (spark.read.parquet(stage + "/merged").select(*CURRENT_COLUMNS, "bucket")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return n_touched
+    _write(spark, path, "changes", latest_per_document(valid_judgments(batch, width)))
+    if len(_parts(spark, path)) > max_changes:
+        _write(spark, path, "base", read_current(spark, path))

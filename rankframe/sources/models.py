@@ -13,10 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A model is one weight per feature, so its rows are few; this bounds what a
-# job may bring to the driver when it turns model tables into literals.
-MAX_MODEL_ROWS = 1_000_000
-
 _NAME_PATTERN = r"(?:^|/)models/(.+?)/part-"
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
@@ -74,14 +70,10 @@ def collect_models(weights: DataFrame, names: Sequence[str] | None = None,
                    width: int | None = None) -> dict[str, list[float]]:
     """Bring model weights to the driver as lists, bias first, by model name.
 
-    Weights are one value per feature and model, so the size is checked before
-    collecting. With ``width`` every model must have exactly that many weights.
+    There is one weight per feature and model, however many documents are scored. With ``width`` every model must have exactly that many weights.
     """
     if names is not None:
         weights = weights.where(F.col("model").isin(*names))
-    n = weights.count()
-    if n > MAX_MODEL_ROWS:
-        raise ValueError(f"{n} model weights exceed the limit of {MAX_MODEL_ROWS}")
     out: dict[str, list[float]] = {}
     for r in weights.orderBy("model", "feature_idx").collect():
         out.setdefault(r["model"], []).append(float(r["weight"]))

@@ -6,7 +6,7 @@ again: the engine replays an unfinished micro-batch, and every sink here is
 idempotent per batch, so nothing is lost or counted twice.
 
 * :func:`ingest` -- quarantine invalid rows with their reason and upsert the
-  valid ones into the bucketed current-judgments table.
+  valid ones into the stored current-judgments table.
 * :func:`daily_counts` -- distinct valid judgment records per UTC day and
   label; late rows are counted in their own day (no watermark drops them).
 * :func:`running_max_abs` -- max-abs scale statistics and distinct valid rows.
@@ -29,8 +29,8 @@ from rankframe import FEATURE_WIDTH
 from rankframe.functions.dates import utc_date
 from rankframe.operators.scoring import linear_score
 from rankframe.sources.current_table import merge_judgments
-from rankframe.sources.judgments import (CURRENT_SCHEMA, JUDGMENT_SCHEMA, invalid_reason,
-                                         valid_judgments)
+from rankframe.sources.judgments import JUDGMENT_SCHEMA, invalid_reason, valid_judgments
+
 
 def read_stream(spark: SparkSession, source: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,26 +64,15 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def ensure_current_table(spark: SparkSession, path: str) -> None:
-    """Create an empty current-judgments table at ``path`` unless one exists."""
-    try:
-        spark.read.schema(CURRENT_SCHEMA).parquet(path).limit(1).collect()
-    except Exception:
-        spark.createDataFrame([], CURRENT_SCHEMA).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(path)
-
-
 def ingest(spark: SparkSession, source: str, pattern: str | None, table_path: str, quarantine_path: str,
-           checkpoint: str, n_buckets: int = 64, width: int = FEATURE_WIDTH,
+           checkpoint: str, width: int = FEATURE_WIDTH,
            max_files_per_trigger: int | None = None) -> None:
     """Quarantine invalid rows and upsert valid ones into the current table."""
-    ensure_current_table(spark, table_path)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         bad = (batch.select("judgment_id", invalid_reason(width).alias("reason"))
                .where(F.col("reason").isNotNull()).dropDuplicates(["judgment_id"]))
         bad.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch={batch_id}")
-        merge_judgments(spark, table_path, batch, n_buckets, width)
+        merge_judgments(spark, table_path, batch, width)
 
     stream = read_stream(spark, source, pattern, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), checkpoint)

@@ -54,7 +54,7 @@ def test_ingest_with_restart_matches_batch(spark, raw, tmp_dir):
     for i, f in enumerate(folders):
         os.rename(f, os.path.join(src, f"batch{i:02d}"))
         if i in (1, 3):
-            stream.ingest(spark, src + "/*", None, table, quarantine, ckpt, n_buckets=5,
+            stream.ingest(spark, src + "/*", None, table, quarantine, ckpt,
                           max_files_per_trigger=1)
     cols = ["qid", "doc_id", "judgment_id", "label", "split"]
     assert _key(read_current(spark, table).collect(), cols) == \
@@ -94,11 +94,11 @@ def test_counts_and_stats_streams(spark, raw, tmp_dir):
 def test_merge_is_idempotent(spark, raw, tmp_dir):
     cutoff = F.lit("2026-06-01T00:00:00Z").cast("timestamp")
     path = os.path.join(tmp_dir, "current")
-    write_current(current_judgments(raw.where(F.col("judged_at") < cutoff)), path, 4)
+    write_current(current_judgments(raw.where(F.col("judged_at") < cutoff)), path)
     batch = raw.where(F.col("judged_at") >= cutoff)
-    merge_judgments(spark, path, batch, 4)
+    merge_judgments(spark, path, batch)
     once = _key(read_current(spark, path).collect(), ["qid", "doc_id", "judgment_id"])
-    merge_judgments(spark, path, batch, 4)
+    merge_judgments(spark, path, batch)
     twice = _key(read_current(spark, path).collect(), ["qid", "doc_id", "judgment_id"])
     assert once == twice == _key(current_judgments(raw).collect(), ["qid", "doc_id", "judgment_id"])
 
