@@ -121,8 +121,9 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
     if not n:
         return rows.drop("text").withColumns({"language": F.lit(None).cast("string"), "text_language": F.lit(
             None).cast("string"), "probability": F.lit(None).cast("double")})
+    others = [c for c in rows.columns if c != "text"]
     label = F.lower(F.col("host"))
-    placed = rows.withColumns({
+    placed = rows.select(F.struct(*others).alias("row"), "text", "declared", "host").withColumns({
         "declared": F.lower(F.regexp_extract("declared", r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1)), "host": label,
         "domain": F.when(F.instr(label, ".") > 0, F.regexp_replace(label, r"^[^.]*\.", "")),
         "suffix": F.when(F.instr(label, ".") > 0, F.substring_index(label, ".", -1))})
@@ -143,8 +144,7 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
     total = F.aggregate("joint", F.lit(0.0), lambda a, x: a + x)
     names = F.array(*map(F.lit, model.languages))
     best = lambda shares: F.element_at(names, F.array_position(shares, F.array_max(shares)).cast("int"))
-    others = [c for c in rows.columns if c != "text"]
-    return result.select(*others, best(F.col("joint")).alias("language"),
+    return result.select(*(F.col("row")[c].alias(c) for c in others), best(F.col("joint")).alias("language"),
                          (F.array_max("joint") / total).alias("probability"), best(text).alias("text_language"))
 
 

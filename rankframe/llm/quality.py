@@ -110,6 +110,5 @@ def judge(docs: DataFrame, host: str = "source", most: float = MAX_HOST_FAILURES
     hosts = materialize(host_failures(measured, host).select("host", "failure_rate"), "hosts")
     joined = measured.select(F.struct("*").alias("row")).join(hosts, F.col(f"row.{host}") == F.col("host"), "left")
     kept = ~F.col("row.quality.base_failed") & (F.coalesce("failure_rate", F.lit(0.0)) <= most)
-    return joined.select("row.*", "failure_rate", kept.alias("kept")).select(
-        *(F.col(c) for c in measured.columns if c != "quality"),
-        F.struct("quality.*", "failure_rate", "kept").alias("quality"))
+    return joined.select(*(F.col("row")[c].alias(c) for c in measured.columns if c != "quality"),
+                         F.struct("row.quality.*", "failure_rate", kept.alias("kept")).alias("quality"))
