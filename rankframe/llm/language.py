@@ -15,13 +15,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from rankframe.llm.arrays import per_chunk, row_chunks, text_bytes
 from rankframe.session import materialize
 
-#: Labelled texts from which each language's letter statistics come, at most.
+#: Labelled texts from which each language's letter statistics come, about so many at most.
 TRAINING_TEXTS = 2000
 TRIGRAM_CLASSES = 1 << 16
 #: Neighbouring trigrams repeat each other's evidence; this share of it counts.
@@ -48,10 +48,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_letters(labelled: DataFrame, most: int = TRAINING_TEXTS) -> LetterModel:
-    """Letter statistics from ``labelled`` (``text``, ``lang``), up to ``most`` texts per language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.where("lang is not null and text is not null").select("lang", "text")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("lang", "text"))
+    """Letter statistics from ``labelled`` (``text``, ``lang``), about ``most`` texts per language at most.
+
+    Each language gives a random share of its texts, taken where they lie.
+    """
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
+    shares = {lang: min(1.0, most / n) for lang, n in labelled.groupBy("lang").count().collect()}
+    sample = labelled.sampleBy("lang", shares, seed=7)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
