@@ -91,10 +91,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, k: int = KMER_WO
     an array of the first window and the number of windows on from it.
     """
     blocks = materialize(graph_blocks(docs.where("doc_id is not null"), window, k), "blocks")
+    # Written first, so that the join below deals out both sides anew and can split a frequent k-mer.
     shared = (blocks.groupBy("kmer")
               .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
                    (F.min("block") != F.max("block")).alias("branches"))
               .where("first_doc < last_doc").drop("last_doc"))
+    shared = materialize(shared, "shared-kmers")
     found = materialize(blocks.join(shared, "kmer"), "shared-blocks")
     whole = found.where("not branches and doc_id > first_doc").select(
         "doc_id", "text_key", "start", "windows")
