@@ -105,6 +105,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, k: int = KMER_WO
     owners = windows.groupBy("kmer", "code").agg(F.min("source_doc").alias("owner"))
     owned = (windows.join(owners, ["kmer", "code"]).groupBy("kmer", "block")
              .agg(F.min("owner").alias("least"), F.collect_list(F.struct("place", "owner")).alias("owners")))
+    owned = materialize(owned, "owners")  # as above, for a frequent block
     parts = (branching.join(owned, ["kmer", "block"]).where("doc_id > least")
              .select("doc_id", "text_key", "start",
                      F.explode(F.expr("filter(owners, x -> x.owner < doc_id)")).alias("x"))
