@@ -124,6 +124,27 @@ def feature_label_correlation(docs: DataFrame, label: str = "label",
                       r.cast("double").alias("correlation"))
 
 
+def feature_correlations(docs: DataFrame, width: int, features: str = "features") -> DataFrame:
+    """``feature_a, feature_b, correlation`` for every two of ``width`` features, a before b.
+
+    Null when one of the two has a single value, or with fewer than two documents. Only a matrix as wide
+    as the features reaches the driver.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+    spark = docs.sparkSession
+    ranges = (docs.select(F.posexplode(features).alias("_pos", "v")).groupBy("_pos")
+              .agg((F.min("v") < F.max("v")).alias("varies")).where("varies").collect())
+    varies = sorted(r["_pos"] for r in ranges)
+    found = {}
+    if len(varies) > 1:
+        chosen = F.array(*[F.get(features, F.lit(i)) for i in varies])
+        matrix = Correlation.corr(docs.select(array_to_vector(chosen).alias("_v")), "_v").first()[0].toArray()
+        found = {(a, b): float(matrix[i, j]) for i, a in enumerate(varies) for j, b in enumerate(varies) if a < b}
+    return spark.createDataFrame([(a + 1, b + 1, found.get((a, b))) for a in range(width) for b in range(a + 1, width)],
+                                 "feature_a int, feature_b int, correlation double")
+
+
 def approx_feature_cardinality(docs: DataFrame, rsd: float = 0.01,
                                features: str = "features") -> DataFrame:
     """HyperLogLog++ estimate of the distinct values of every feature (0.0 = -0.0)."""

@@ -140,6 +140,18 @@ def model_comparison(positional: DataFrame, graded: DataFrame) -> DataFrame:
                                      F.avg("_g").alias("mean_graded"))
 
 
+def query_size_buckets(per_query: DataFrame) -> DataFrame:
+    """Per model and query size (1, 2-10, 11-100, more): queries and both mean NDCG values.
+
+    ``per_query`` has ``qid, model, n_docs, ndcg_positional, ndcg_graded``.
+    """
+    n = F.col("n_docs")
+    bucket = F.when(n <= 1, "1").when(n <= 10, "2-10").when(n <= 100, "11-100").otherwise("more")
+    return per_query.groupBy("model", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_queries"), F.avg("ndcg_positional").alias("mean_positional"),
+        F.avg("ndcg_graded").alias("mean_graded"))
+
+
 def ndcg_curve(graded_at: DataFrame) -> DataFrame:
     """Per model and cutoff: plain mean graded NDCG over queries."""
     return graded_at.groupBy("model", "k").agg(F.avg("ndcg").alias("mean_ndcg"),

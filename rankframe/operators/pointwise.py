@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rankframe.functions.vectors import check_width, dot_literal, scaled_vector
 from rankframe.operators.ranking import DEFAULT_MAX_GROUP_ROWS, rank_within_groups
 from rankframe.operators.scoring import linear_score
+from rankframe.session import materialize
 
 
 def _training_vectors(docs: DataFrame, max_abs: Sequence[float]) -> DataFrame:
@@ -101,17 +102,18 @@ def best_model_lists(candidates: DataFrame, linear: Sequence[float], logistic: S
 
     Ties go to the smaller numeric doc id (the larger one in ``1-0``).
     """
-    scores = score_candidates(candidates, {"LIR": linear, "LR": logistic})
-    both = (scores.groupBy("line_id", "qid", "doc_id")
-            .pivot("model", ["LIR", "LR"]).agg(F.first("score")))
+    if len(linear) != len(logistic):
+        raise ValueError("models differ in width")
+    x = candidates.withColumn("_f", check_width("features", len(linear) - 1, "candidate vector"))
+    x = x.withColumn("_x", F.concat(F.array(F.lit(1.0)), F.col("_f")))
+    both = x.select("line_id", "qid", "doc_id", dot_literal("_x", linear).alias("LIR"),
+                    dot_literal("_x", logistic).alias("LR"))
     cls = (F.col("LR") > 0).cast("double")
-    num = F.col("doc_id").cast("long").cast("double")
-    line = F.col("line_id").cast("double")
-    zero = F.lit(0.0)
+    num, line, zero = F.col("doc_id").cast("long"), F.col("line_id"), F.lit(0.0)
     # Every list's order as the same four ascending keys, so one ranking
     # pass over (qid, list) serves all four lists.
-    orders = {"LIR": (-F.col("LIR"), num, line, zero),
-              "LR": (-F.col("LR"), num, line, zero),
+    orders = {"LIR": (-F.col("LIR"), zero, num, line),
+              "LR": (-F.col("LR"), zero, num, line),
               "0-1": (-cls, -F.col("LIR"), num, line),
               "1-0": (cls, F.col("LIR"), -num, -line)}
     per_list = F.array(*[F.struct(F.lit(name).alias("model"), *[k.alias(f"_k{i}") for i, k in
@@ -122,3 +124,23 @@ def best_model_lists(candidates: DataFrame, linear: Sequence[float], logistic: S
                                 max_group_rows)
     return ranked.select("qid", "model", "rank", "doc_id")
 
+
+
+def rank_by_probability(docs: DataFrame, weights: Sequence[float],
+                        max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Documents ranked by a logistic model, with what it predicts and what was judged.
+
+    Adds ``rank``, ``margin``, ``probability`` and ``relevant`` to each document, and the query's means
+    of the last two: the closer these are, the better the model is calibrated there. Documents are
+    ranked by margin, since large margins have equal probabilities.
+    """
+    x = docs.withColumn("_f", check_width("features", len(weights) - 1, "candidate vector"))
+    x = x.withColumn("_x", F.concat(F.array(F.lit(1.0)), F.col("_f")))
+    scored = x.select("qid", "doc_id", dot_literal("_x", weights).alias("margin"), (F.col("label") > 0).alias("relevant"))
+    scored = materialize(scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin")))), "margins")
+    means = scored.groupBy("qid").agg(F.avg("probability").alias("mean_probability"),
+                                      F.avg(F.col("relevant").cast("double")).alias("relevant_share"))
+    ranked = rank_within_groups(scored, ["qid"], [F.col("margin").desc(), F.col("doc_id").asc()],
+                                max_group_rows=max_group_rows)
+    return ranked.join(means, "qid").select("qid", "doc_id", "rank", "margin", "probability", "relevant",
+                                            "mean_probability", "relevant_share")

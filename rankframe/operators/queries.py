@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankframe.functions.vectors import without_negative_zero
+from rankframe.functions.vectors import vec_dot, vec_sub, without_negative_zero
+from rankframe.operators.ranking import assign_doc_ids
 
 
 def query_groups(docs: DataFrame) -> DataFrame:
@@ -22,8 +25,30 @@ def query_groups(docs: DataFrame) -> DataFrame:
 
 
 def flatten_queries(groups: DataFrame) -> DataFrame:
-    """Query records back to document rows ``qid, doc_id, label, features``."""
-    return groups.select("qid", F.inline("docs"))
+    """Query records ``qid, docs`` back to rows ``qid, position, doc_id, label, features``.
+
+    ``position`` numbers a query's documents from 0 by ``doc_id``, however many records they come from.
+    """
+    docs = groups.select("qid", F.inline("docs"))
+    return (assign_doc_ids(docs, "doc_id", name="position")
+            .select("qid", "position", "doc_id", "label", "features"))
+
+
+def relevance_contrast(docs: DataFrame) -> DataFrame:
+    """Per query: mean features of its relevant documents (label above 0) minus those of the others.
+
+    ``distance`` is the length of that ``contrast``. Queries with only one kind of document are left out.
+    Both means are combined within each task first, so a query may have any size.
+    """
+    kinds = (docs.groupBy("qid", (F.col("label") > 0).alias("_relevant"))
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("_mean")))
+    side = lambda relevant, name: kinds.where(F.col("_relevant") == relevant).select(
+        "qid", F.col("_n").alias(f"n_{name}"), F.col("_mean").alias(f"_{name}"))
+    return (side(True, "relevant").join(side(False, "other"), "qid")
+            .withColumn("contrast", vec_sub("_relevant", "_other"))
+            .select("qid", "n_relevant", "n_other", "contrast",
+                    F.sqrt(vec_dot("contrast", "contrast")).alias("distance")))
 
 
 def query_profile(docs: DataFrame, n_labels: int = 5) -> DataFrame:

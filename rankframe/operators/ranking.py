@@ -43,13 +43,13 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        name: str = "rank",
-                       max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                       max_group_rows: int = DEFAULT_MAX_GROUP_ROWS, as_type: str = "int") -> DataFrame:
     """Every row with its 1-based position in its group under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique key)
     so that positions are reproducible. Groups larger than ``max_group_rows``
     are split across range partitions; their key list is bounded by
-    ``rows / max_group_rows``.
+    ``rows / max_group_rows``. Groups of over two billion rows need ``as_type="long"``.
     """
     keys = list(keys)
     order_cols = _order_columns(order)
@@ -60,13 +60,13 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     window = Window.partitionBy(*keys).orderBy(*order_cols)
     if n_hot == 0:
-        return df.withColumn(name, F.row_number().over(window).cast("int"))
+        return df.withColumn(name, F.row_number().over(window).cast(as_type))
 
     hot_keys = hot.select(*keys)
     if n_hot <= _BROADCAST_KEYS_LIMIT:
         hot_keys = F.broadcast(hot_keys)
     normal = df.join(hot_keys, keys, "left_anti") \
-        .withColumn(name, F.row_number().over(window).cast("int"))
+        .withColumn(name, F.row_number().over(window).cast(as_type))
 
     n_ranges = max(2, math.ceil(hot_rows / max_group_rows))
     sort_cols = [F.col(k).asc() for k in keys] + order_cols
@@ -90,7 +90,7 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
         offsets = F.broadcast(offsets)
     ranked_hot = (tagged.join(offsets, ["_pid", *keys])
                   .withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first")
-                                     + F.lit(1)).cast("int"))
+                                     + F.lit(1)).cast(as_type))
                   .drop("_pid", "_mid", "_first", "_before"))
     return normal.unionByName(ranked_hot.select(*normal.columns))
 
@@ -98,8 +98,8 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def assign_doc_ids(rows: DataFrame, order: str = "line_id", query: str = "qid",
                    name: str = "doc_id", max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Number each query's rows from 0 in ``order`` (source order for text lines)."""
-    ranked = rank_within_groups(rows, [query], [order], "_pos", max_group_rows)
-    return ranked.withColumn(name, (F.col("_pos") - 1).cast("long")).drop("_pos")
+    ranked = rank_within_groups(rows, [query], [order], "_pos", max_group_rows, "long")
+    return ranked.withColumn(name, F.col("_pos") - 1).drop("_pos")
 
 
 def direction_order(value: str, direction: str, tiebreak: str = "doc_id") -> list[Column]:

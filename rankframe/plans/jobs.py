@@ -129,17 +129,15 @@ def pointwise_job(candidate_lines_df: DataFrame, models: Mapping[str, Sequence[f
 # ----- grading external ranking lists -------------------------------------
 
 def ranking_entries(ranking_lines_df: DataFrame) -> DataFrame:
-    """``line_id, qid, model, n_ids, n_distinct, rank, doc_id`` per list entry (empty lists kept)."""
+    """``line_id, qid, model, rank, doc_id`` per list entry."""
     lists = rankings_read(distinct_ranking_lines(ranking_lines_df))
-    return lists.select("line_id", "qid", "model", F.size("doc_ids").alias("n_ids"),
-                        F.size(F.array_distinct("doc_ids")).alias("n_distinct"),
-                        F.posexplode_outer("doc_ids").alias("_pos", "doc_id")) \
+    return lists.select("line_id", "qid", "model", F.posexplode("doc_ids").alias("_pos", "doc_id")) \
         .withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def join_judgments(ranking_lines_df: DataFrame, judged: DataFrame) -> DataFrame:
     """``qid, model, rank, doc_id, label`` for each entry of lists whose qid is judged."""
-    entries = ranking_entries(ranking_lines_df).where(F.col("doc_id").isNotNull())
+    entries = ranking_entries(ranking_lines_df)
     qids = judged.select("qid").distinct()
     return (entries.join(qids, "qid", "left_semi")
             .join(judged.select("qid", "doc_id", "label"), ["qid", "doc_id"], "left")
@@ -149,12 +147,14 @@ def join_judgments(ranking_lines_df: DataFrame, judged: DataFrame) -> DataFrame:
 def _graded_lists(ranking_lines_df: DataFrame, judged: DataFrame, k: int, metric: str
                   ) -> tuple[DataFrame, DataFrame]:
     """Per list: ``line_id, qid, model, ndcg``; plus the lists left out for repeats."""
-    entries = ranking_entries(ranking_lines_df)
-    qids = judged.select("qid").distinct()
-    entries = entries.join(qids, "qid", "left_semi")
-    repeated = (entries.where(F.col("n_distinct") < F.col("n_ids"))
-                .select("line_id", "qid", "model").distinct())
-    entries = entries.where(F.col("n_distinct") == F.col("n_ids"))
+    lists = rankings_read(distinct_ranking_lines(ranking_lines_df))
+    lists = lists.join(judged.select("qid").distinct(), "qid", "left_semi")
+    repeats = F.size(F.array_distinct("doc_ids")) < F.size("doc_ids")
+    repeated = lists.where(repeats).select("line_id", "qid", "model").distinct()
+    # Ranks beyond k add nothing, so only the first k ids meet the judgments.
+    entries = (lists.where(~repeats)
+               .select("line_id", "qid", "model", F.posexplode_outer(F.slice("doc_ids", 1, k)).alias("_pos", "doc_id"))
+               .withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos"))
     sizes = judged.groupBy("qid").agg(F.count(F.lit(1)).alias("n_docs"))
     if metric == "positional":
         ideal = rank_within_groups(judged.select("qid", "doc_id", "label"), ["qid"],

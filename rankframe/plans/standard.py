@@ -8,10 +8,12 @@ into a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankframe import FEATURE_WIDTH
+from rankframe import FEATURE_WIDTH, SPLITS
 from rankframe.operators import features as feat
 from rankframe.operators import metrics as met
 from rankframe.operators import queries as qry
@@ -19,21 +21,23 @@ from rankframe.operators.listwise import QueryLayout
 from rankframe.operators.listwise import listwise_train as run_listwise
 from rankframe.operators.pointwise import (best_model_lists, pointwise_rank as rank_pointwise,
                                            pointwise_train_linear as fit_linear,
-                                           pointwise_train_logistic as fit_logistic)
+                                           pointwise_train_logistic as fit_logistic,
+                                           rank_by_probability)
 from rankframe.operators.ranking import (direction_order, ideal_ranking as rank_ideal,
                                          rank_by_score as rank_scores, top_k_per_group)
 from rankframe.operators.scoring import label_softmax as softmax_labels
 from rankframe.operators.scoring import linear_score as score_linear
 from rankframe.operators.scoring import score_softmax as softmax_scores
-from rankframe.plans import jobs
+from rankframe.plans import experiments, jobs
 from rankframe.session import materialize, read_table, scratch_path
 from rankframe.sources import candidates as cand
 from rankframe.sources import judgments as jdg
 from rankframe.sources.current_table import merge_judgments, read_current, write_current
-from rankframe.sources.exports import candidate_lines, training_lines, write_lines
+from rankframe.sources.exports import candidate_lines, letor_lines, printed_features, training_lines, write_lines
 from rankframe.sources.letor import judged_lines_profile as profile_lines
 from rankframe.sources.letor import letor_read as read_letor
 from rankframe.sources.models import collect_models, model_load as load_models, model_save
+from rankframe.sources.rankings import fuse_rankings as fuse_lists, rankings_export
 from rankframe.sources.rankings import rankings_read as read_rankings
 from rankframe.streaming import judgments as stream
 
@@ -74,8 +78,8 @@ def current_judgments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(spark, tables_dir)
 
 
-def current_judgments_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jdg.current_judgments(read_table(spark, tables_dir, "judgments"), as_of=DEFAULT_AS_OF)
+def current_judgments_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return jdg.current_judgments(read_table(spark, tables_dir, "judgments"), as_of=as_of)
 
 
 def judgments_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +90,10 @@ def judgment_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdg.judgment_conflicts(read_table(spark, tables_dir, "judgments"))
 
 
-def judgments_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judgments_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
     """Build the table from rows before the cutoff, then merge the rest in, twice."""
     rows = read_table(spark, tables_dir, "judgments")
-    cutoff = F.lit(DEFAULT_AS_OF).cast("timestamp")
+    cutoff = F.lit(cutoff).cast("timestamp")
     path = scratch_path(spark, "current-table")
     write_current(jdg.current_judgments(rows.where(F.col("judged_at") < cutoff)), path)
     batch = rows.where(F.col("judged_at") >= cutoff)
@@ -133,6 +137,11 @@ def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_drift_by_month(_current(spark, tables_dir))
 
 
+def feature_correlations(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    """Correlation of every two features, to find redundant ones."""
+    return feat.feature_correlations(materialize(_split(spark, tables_dir, split), "correlated"), FEATURE_WIDTH)
+
+
 # ----- queries and splits ------------------------------------------------------
 
 def query_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +160,14 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qry.split_leakage(_current(spark, tables_dir))
 
 
-def largest_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qry.largest_queries(_current(spark, tables_dir))
+def largest_queries(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return qry.largest_queries(_current(spark, tables_dir), n)
+
+
+def relevance_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which scaled features set each query's relevant documents apart."""
+    docs = materialize(_current(spark, tables_dir), "current")
+    return qry.relevance_contrast(feat.max_abs_scale(docs))
 
 
 def approx_distinct_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,16 +188,16 @@ def contradictory_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qry.contradictory_duplicates(_judged(spark, tables_dir))
 
 
-def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_export(spark: SparkSession, tables_dir: str, file: str = "train.txt") -> DataFrame:
     base = scratch_path(spark, "training-export")
-    lines = jobs.write_table(training_lines(_judged(spark, tables_dir, "train.txt")), base + "/table")
+    lines = jobs.write_table(training_lines(_judged(spark, tables_dir, file)), base + "/table")
     write_lines(lines, base + "/text")
     return lines
 
 
-def candidates_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def candidates_export(spark: SparkSession, tables_dir: str, file: str = "test.txt") -> DataFrame:
     base = scratch_path(spark, "candidates-export")
-    lines = jobs.write_table(candidate_lines(_judged(spark, tables_dir, "test.txt")), base + "/table")
+    lines = jobs.write_table(candidate_lines(_judged(spark, tables_dir, file)), base + "/table")
     write_lines(lines, base + "/text")
     return lines
 
@@ -192,6 +207,16 @@ def export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            scratch_path(spark, "export"))
 
 
+def letor_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current judgments as LETOR text, in one folder of part files for each split."""
+    base = scratch_path(spark, "letor-export")
+    current = materialize(_current(spark, tables_dir), "current")
+    lines = jobs.write_table(letor_lines(current), base + "/table")
+    for split in SPLITS:
+        write_lines(lines.where(F.col("file") == f"{split}.txt"), f"{base}/{split}.txt")
+    return lines
+
+
 def candidates_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cand.candidates_read(read_table(spark, tables_dir, "candidate_lines"))
 
@@ -218,6 +243,14 @@ def rankings_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _judged(spark, tables_dir, "test.txt"))
 
 
+def fuse_rankings(spark: SparkSession, tables_dir: str, lists: Sequence[str] = ("LIR", "LR")) -> DataFrame:
+    """One consensus ranking per query from the named lists, also written as ranking lines."""
+    base = scratch_path(spark, "fused")
+    fused = jobs.write_table(fuse_lists(read_table(spark, tables_dir, "ranking_lines"), lists), base + "/table")
+    rankings_export(fused.withColumn("model", F.lit("fused")), base + "/text")
+    return fused
+
+
 # ----- listwise jobs -----------------------------------------------------------
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,8 +258,8 @@ def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           scratch_path(spark, "train-job"))
 
 
-def evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weights = _models(spark, tables_dir, [LISTWISE_MODEL])[LISTWISE_MODEL]
+def evaluate_job(spark: SparkSession, tables_dir: str, model: str = LISTWISE_MODEL) -> DataFrame:
+    weights = _models(spark, tables_dir, [model])[model]
     return jobs.evaluate_job(read_table(spark, tables_dir, "judged_lines"), weights,
                              scratch_path(spark, "evaluate-job"))
 
@@ -258,6 +291,25 @@ def step_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.step_size_sweep(read_table(spark, tables_dir, "judgments"))
 
 
+def listwise_vs_pointwise(spark: SparkSession, tables_dir: str, penalty: float = 1e-3) -> DataFrame:
+    """Listwise, linear and logistic models trained on the same lines and graded on the test lines."""
+    return experiments.listwise_vs_pointwise(read_table(spark, tables_dir, "judged_lines"),
+                                             scratch_path(spark, "experiment"), penalty)
+
+
+def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5, iterations: int = 10,
+                   step: float = 1e-4) -> DataFrame:
+    """How far the quality of listwise training depends on the choice of training queries."""
+    return experiments.cross_validate(_current(spark, tables_dir), folds, iterations, step)
+
+
+def blend_models(spark: SparkSession, tables_dir: str, a: str = LISTWISE_MODEL, b: str = "lir") -> DataFrame:
+    """Mixes of two saved models graded on the validation queries; the best one is saved."""
+    models = _models(spark, tables_dir, list(dict.fromkeys([a, b])))
+    return experiments.blend_models(_split(spark, tables_dir, "vali"), models[a], models[b],
+                                    scratch_path(spark, "blend"))
+
+
 def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(_split(spark, tables_dir, "train")
                        .select("qid", "doc_id", "label", "features"), "train-docs")
@@ -313,26 +365,26 @@ def listwise_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----- scoring and ranking -----------------------------------------------------
 
-def linear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir)[0].select("qid", "doc_id", "model", "score")
+def linear_score(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    return _scores(spark, tables_dir, split)[0].select("qid", "doc_id", "model", "score")
 
 
-def label_softmax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return softmax_labels(_split(spark, tables_dir, "train"))
+def label_softmax(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
+    return softmax_labels(_split(spark, tables_dir, split))
 
 
-def score_softmax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _split(spark, tables_dir, "train")
-    weights = _models(spark, tables_dir, [LISTWISE_MODEL])[LISTWISE_MODEL]
+def score_softmax(spark: SparkSession, tables_dir: str, split: str = "train", model: str = LISTWISE_MODEL) -> DataFrame:
+    docs = materialize(_split(spark, tables_dir, split), "softmax-docs")
+    weights = _models(spark, tables_dir, [model])[model]
     return softmax_scores(docs, weights, feat.fit_max_abs(docs))
 
 
-def rank_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rank_scores(_scores(spark, tables_dir)[0])
+def rank_by_score(spark: SparkSession, tables_dir: str, split: str = "test", direction: str = "desc") -> DataFrame:
+    return rank_scores(_scores(spark, tables_dir, split)[0], direction)
 
 
-def ideal_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rank_ideal(_split(spark, tables_dir, "test"))
+def ideal_ranking(spark: SparkSession, tables_dir: str, split: str = "test", direction: str = "desc") -> DataFrame:
+    return rank_ideal(_split(spark, tables_dir, split), direction)
 
 
 def top_k_per_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -341,56 +393,62 @@ def top_k_per_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
         .select("qid", "model", F.col("rank").cast("int"), "doc_id", "score", "label")
 
 
-def pointwise_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _split(spark, tables_dir, "test")
+def pointwise_rank(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    docs = _split(spark, tables_dir, split)
     models = _models(spark, tables_dir, list(POINTWISE_MODELS))
     return rank_pointwise(docs, models, feat.fit_max_abs(docs))
 
 
 # ----- metrics -------------------------------------------------------------------
 
-def ndcg_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir)
+def ndcg_per_query(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, _ = _scores(spark, tables_dir, split)
     return met.positional_ndcg(scores, docs)
 
 
-def graded_ndcg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir)
+def graded_ndcg(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, _ = _scores(spark, tables_dir, split)
     return met.graded_ndcg(scores, docs)
 
 
-def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir)
+def model_comparison(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, _ = _scores(spark, tables_dir, split)
     result = met.model_comparison(met.positional_ndcg(scores, docs), met.graded_ndcg(scores, docs))
     path = scratch_path(spark, "model-comparison")
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def ndcg_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir)
+def query_size_buckets(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """Mean NDCG@5 of every saved model by query size, to see whether large queries drive the mean."""
+    docs = materialize(_split(spark, tables_dir, split), f"{split}-docs")
+    return met.query_size_buckets(jobs.score_and_grade(docs, _models(spark, tables_dir), feat.fit_max_abs(docs)))
+
+
+def ndcg_curve(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, _ = _scores(spark, tables_dir, split)
     return met.ndcg_curve(met.graded_ndcg_at(scores, docs, range(1, 11)))
 
 
-def single_feature_ndcg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return met.single_feature_ndcg(_split(spark, tables_dir, "test"))
+def single_feature_ndcg(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    return met.single_feature_ndcg(materialize(_split(spark, tables_dir, split), "feature-docs"))
 
 
-def worst_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _split(spark, tables_dir, "test")
+def worst_queries(spark: SparkSession, tables_dir: str, split: str = "test", model: str = LISTWISE_MODEL, n: int = 20) -> DataFrame:
+    docs = materialize(_split(spark, tables_dir, split), "worst-docs")
     stats = feat.fit_max_abs(docs)
-    models = _models(spark, tables_dir, [LISTWISE_MODEL])
+    models = _models(spark, tables_dir, [model])
     scores = score_linear(docs, models, stats, keep=["label"])
-    return met.worst_queries(met.graded_ndcg(scores, docs))
+    return met.worst_queries(met.graded_ndcg(scores, docs), n)
 
 
-def model_overlap_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, names = _scores(spark, tables_dir)
+def model_overlap_at_k(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, names = _scores(spark, tables_dir, split)
     return met.model_overlap_at_k(scores, docs, names)
 
 
-def query_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores, docs, names = _scores(spark, tables_dir)
+def query_wins(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    scores, docs, names = _scores(spark, tables_dir, split)
     return met.query_wins(met.graded_ndcg(scores, docs), names)
 
 
@@ -424,6 +482,13 @@ def pointwise_best_model_lists(spark: SparkSession, tables_dir: str) -> DataFram
     return best_model_lists(cand.candidates_read(lines), models["lir"], models["lr"])
 
 
+def rank_candidates_by_logistic_probability(spark: SparkSession, tables_dir: str, file: str = "test.txt",
+                                            model: str = "lr") -> DataFrame:
+    """The exported candidates of ``file`` ranked by a logistic model, with its calibration per query."""
+    docs = printed_features(_judged(spark, tables_dir, file))
+    return rank_by_probability(docs, _models(spark, tables_dir, [model])[model])
+
+
 def pointwise_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.pointwise_evaluate_job(read_table(spark, tables_dir, "judged_lines"),
                                        read_table(spark, tables_dir, "ranking_lines"),

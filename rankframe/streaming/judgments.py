@@ -117,7 +117,7 @@ def score_stream(spark: SparkSession, source: str, pattern: str | None, out_path
     """Append ``judgment_id, qid, doc_id, score`` for each distinct valid row."""
     _use_disk_state(spark)
     valid = valid_judgments(read_stream(spark, source, pattern, max_files_per_trigger), width)
-    scored = linear_score(valid.dropDuplicates(["judgment_id"]), {"m": list(weights)}, max_abs,
-                          keys=("judgment_id", "qid", "doc_id"))
-    _run(scored.select("judgment_id", "qid", "doc_id", "score").writeStream
+    # Scored before repeats are dropped, so that only the score is shuffled, not the features.
+    scored = linear_score(valid, {"m": list(weights)}, max_abs, keys=("judgment_id", "qid", "doc_id"))
+    _run(scored.select("judgment_id", "qid", "doc_id", "score").dropDuplicates(["judgment_id"]).writeStream
          .format("parquet").option("path", out_path).outputMode("append"), checkpoint)
