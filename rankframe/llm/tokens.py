@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from rankframe.llm.arrays import byte_set, text_bytes
 
 #: Pieces that each Python worker remembers; beyond it, the memory starts afresh.
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 500_000
 PIECES_PER_CALL = 2_000
 #: Text that one call of ``encode`` should hold at most, for speed and memory.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 
 _SPACE = byte_set((0x09, 0x0D), (0x20, 0x20))
 #: First bytes of the characters beyond ASCII that may be white space.
