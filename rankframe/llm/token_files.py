@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     names=["doc_id", "part", "start_in_part", "n_tokens", "ids"])
                 before += int(first[-1])
 
-    (docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", "text")
+    (docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
      .mapInArrow(encode, FILE_SCHEMA)
      .write.option("compression", "zstd").option("parquet.enable.dictionary", "true")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
