@@ -12,6 +12,9 @@ hash class: it never exceeds the number of shingles in which two sets differ. Th
   are compared in a second round, each only with those whose distance to the pivot is so similar that the
   triangle inequality allows a link, and only if nothing links the two yet. A region too large for one
   task is divided, and its sets are copied, so that every two parts still meet.
+
+That finds the groups. Two similar sets are always in one group, so all links are found by comparing the
+sets within each group, again in parts that meet two at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ FREQUENCY_CLASSES = 1 << 16
 PROFILE_CLASSES = 256
 #: Sets of one region that a task compares with each other at a time.
 REGION_PART = 4096
+#: Shingles of one group's sets that a task compares with each other at a time.
+GROUP_PART_SHINGLES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,11 +201,11 @@ def _close_pairs(regions: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Runs of equal ``shingle``, ``low`` and ``high`` in a sorted stream, one table each."""
+    """Runs of rows with the same first three columns in a sorted stream, one table each."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
-        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("shingle", "low", "high")])
+        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in range(3)])
         cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
         if last is not None and batch.num_rows and (keys[:, 0] != last).any():
             yield pa.Table.from_batches(held)
@@ -216,13 +221,64 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def _shared_with_later(ids: np.ndarray, first: np.ndarray, i: int, end: int, held: np.ndarray) -> np.ndarray:
+    """How many members set ``i`` shares with each of the sets after it, up to ``end``."""
+    own = ids[first[i]:first[i + 1]]
+    held[own] = 1
+    shared = np.add.reduceat(held[ids[first[i + 1]:first[end]]], first[i + 1:end] - first[i + 1])
+    held[own] = 0
+    return shared
+
+
+def _linked_rows(docs: DataFrame, classes: DataFrame, members: DataFrame, roots: DataFrame, size: int,
+                 percent: int) -> DataFrame:
+    """For each ``set`` with links, the ``n_links`` rows that hold another, similar set.
+
+    Sets are compared by size, and only with those whose size allows a link.
+    """
+    sets = materialize(_stored_sets(docs, classes, roots.select(F.col("node").alias("a"), F.col("root").alias("b")),
+                                    size), "sets")
+    rows = members.groupBy("set").agg(F.count("*").alias("rows"))
+    placed = (sets.join(roots.withColumnRenamed("node", "set"), "set", "left").join(rows, "set")
+              .withColumn("root", F.coalesce("root", "set")).withColumn("n", F.length("codes") / 8))
+    parts = placed.groupBy("root").agg(F.ceil(F.sum("n") / GROUP_PART_SHINGLES).cast("int").alias("parts"))
+    cells = (placed.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "n", "part", "set", "rows", "codes"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches):
+            sizes, part, rows = (table.column(c).to_numpy().astype(np.int64) for c in ("n", "part", "rows"))
+            codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint64)
+            distinct, ids = np.unique(codes, return_inverse=True)
+            held = np.zeros(len(distinct), np.int32)
+            first = np.append(0, np.cumsum(sizes))
+            across = table.column("low")[0] != table.column("high")[0]
+            ends = np.searchsorted(percent * sizes, 100 * sizes, side="right")
+            linked = np.zeros(len(sizes), np.int64)
+            for i in np.flatnonzero(ends > np.arange(len(sizes)) + 1):
+                later = slice(i + 1, ends[i])
+                shared = _shared_with_later(ids, first, i, ends[i], held)
+                similar = 100 * shared >= percent * (sizes[i] + sizes[later] - shared)
+                if across:  # two sets of one part meet where that part is alone
+                    similar &= part[later] != part[i]
+                linked[i] += rows[later][similar].sum()
+                linked[later] += rows[i] * similar
+            yield pa.record_batch([table.column("set").combine_chunks(), pa.array(linked)], names=["set", "n_links"])
+    return (cells.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "n")
+            .mapInArrow(count, "set long, n_links long"))
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Group documents that chains of similar ones link.
 
     Two documents link when their sets of ``size``-word shingles (A-Z as a-z) share ``percent`` per cent
     of their union or more. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` of the group. A document without words, a null text too, stays alone. Rows that repeat a
     ``doc_id`` are judged each by its own text; a null ``doc_id`` joins groups but names none.
+
+    ``count_links`` adds ``n_links``, the number of other rows that link to a document directly.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     members = materialize(_prefixes(docs, size, percent), "prefixes")
@@ -255,6 +311,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rooted = members.drop("rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
     rooted = rooted.withColumn("root", root)
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (rooted.join(least, "root", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+    result = ["doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+              .otherwise(F.col("doc_id")).alias("component_id")]
+    if count_links:
+        worded = members.where("n_shingles > 0")
+        copies = worded.groupBy("set").agg((F.count("*") - 1).alias("n_links")).where("n_links > 0")
+        linked = copies.unionByName(_linked_rows(docs, classes, worded, roots, size, percent))
+        linked = linked.groupBy("set").agg(F.sum("n_links").alias("n_links"))
+        rooted = rooted.join(linked, "set", "left")
+        result.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return rooted.join(least, "root", "left").select(result)

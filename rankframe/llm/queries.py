@@ -42,8 +42,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document: nine tenths of the three-word shingles shared."""
-    return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+    """Every document's near-duplicate group and number of near duplicates.
+
+    Near duplicates share nine tenths of their three-word shingles.
+    """
+    return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), size=3, percent=90,
+                                       count_links=True)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,6 +134,16 @@ def test_similar_groups(docs, rows, nothing, monkeypatch, size, percent, part):
     assert jaccard_join.similar_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("shingles", [1 << 20, 500])
+def test_every_link_of_a_group_counts(docs, rows, nothing, monkeypatch, shingles):
+    monkeypatch.setattr(jaccard_join, "GROUP_PART_SHINGLES", shingles)
+    sets = [(r[0], _shingles(r[1], 3)) for r in rows]
+    want = Counter((d, sum(100 * len(a & b) >= 90 * len(a | b) for _, b in sets) - 1 if a else 0) for d, a in sets)
+    found = jaccard_join.similar_groups(docs, 3, 90, count_links=True)
+    assert Counter((r["doc_id"], r["n_links"]) for r in found.collect()) == want
+    assert jaccard_join.similar_groups(nothing, count_links=True).count() == 0
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     links = links.union(spark.createDataFrame([(500, 501), (501, 500), (700, 700), (None, 3)], "a long, b long"))
