@@ -2,7 +2,8 @@
 
 Such a tokenizer never merges across the borders between words, so a text is cut at borders that are
 certain, every distinct piece is encoded once by the tokenizers library, and the ids are put together
-with NumPy. The ids are those of encoding each text as a whole.
+with NumPy. The ids are those of encoding each text as a whole. Tokens added to the vocabulary, such as
+``<|endoftext|>``, have their own ids wherever a text holds them, and divide it as the library does.
 """
 
 from __future__ import annotations
@@ -44,18 +45,22 @@ _BEFORE, _BETWEEN = _border_tables()
 
 
 class Encoder:
-    """Encodes Arrow text columns with the tokenizer file at ``path``; special tokens are plain text."""
+    """Encodes Arrow text columns with the tokenizer file at ``path``."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
+        added = parts.get("added_tokens") or []
+        contents = sorted((x["content"].encode() for x in added), key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, contents)) or b"(?!)")
         splitter = parts["pre_tokenizer"] or {}
         self._in_pieces = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-                           and not splitter.get("add_prefix_space") and not parts["normalizer"])
+                           and not splitter.get("add_prefix_space") and not parts["normalizer"]
+                           and not any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in added)
+                           and len({x["normalized"] for x in added}) < 2)
         vocabulary = self._tokenizer.get_vocab()
         self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
@@ -82,6 +87,12 @@ class Encoder:
             cut[:-2] = _BEFORE[pairs]
             cut[1:-1] |= _BETWEEN[pairs]
             cut[offsets[1:] - 1] = False  # what follows there is the next text
+            added = [x.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())
+                     for x in self._added.finditer(data, a, b)]
+            for start, end in added:  # an added token ends what stands before it, as the end of a text does
+                cut[max(start - 1, 0):end] = False
+            for span in added:
+                cut[list(span)] = True
             cut[offsets] = True
             borders = np.flatnonzero(cut)
         else:
@@ -108,7 +119,7 @@ class Encoder:
 
     def _learn(self, new: list[bytes]) -> None:
         """Encode pieces. Plain ones go many to a call, a line break between them as a border."""
-        plain = [x for x in new if _PLAIN.fullmatch(x)] if self._in_pieces else []
+        plain = [x for x in new if _PLAIN.fullmatch(x) and not self._added.fullmatch(x)] if self._in_pieces else []
         groups = [plain[i:i + PIECES_PER_CALL] for i in range(0, len(plain), PIECES_PER_CALL)]
         together = set(plain)
         alone = [x for x in new if x not in together]

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rankframe.llm import (chat, components, decontamination, jaccard_join, language, licenses, packing, quality,
                            repeats, token_files, url_rules)
@@ -61,13 +62,21 @@ def test_encoder_gives_the_ids_of_whole_texts():
     parts = [" ", "\n", "a", "B", "'", "s", ".", "é", "1", " ", "　", "\t", "ll", "日", "\x1c", "\x85", "<|endoftext|>"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(15))) for _ in range(3000)] + [None]
     ids, first = encoder(path).encode(pa.array(texts, pa.string()))
-    plain = encoder(path)._tokenizer
+    plain = Tokenizer.from_file(path)
     for i, t in enumerate(texts):
         assert ids[first[i]:first[i + 1]].tolist() == plain.encode(t or "", add_special_tokens=False).ids
 
 
+def test_added_tokens_keep_their_ids():
+    texts = ["a <|endoftext|> b", "<|endof", "text|>", "<|endoftext|>a<|endoftext|><|endoftext|>  \n<|endoftext|>"]
+    ids, first = encoder(tokenizer_file()).encode(pa.array(texts))
+    assert ids[:first[1]].tolist() == [64, 220, 50256, 275]
+    plain = Tokenizer.from_file(tokenizer_file())
+    assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+
+
 def _ids(t, end):
-    return encoder(tokenizer_file())._tokenizer.encode(t or "", add_special_tokens=False).ids + [end]
+    return Tokenizer.from_file(tokenizer_file()).encode(t or "", add_special_tokens=False).ids + [end]
 
 
 def _crc(ids):
