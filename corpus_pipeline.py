@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each write their result.
 
 Every stage takes the documents that the stage before it left and returns documents with the same
-columns, the last one the packed pieces.
+columns, the last one the packed sequences with their token ids.
 """
 
 from __future__ import annotations

@@ -8,10 +8,12 @@ that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, GroupedData, functions as F
 
 from rankframe.llm.arrays import per_chunk
 from rankframe.llm.tokens import ENCODE_BYTES, encoder
@@ -22,6 +24,10 @@ END_ID = 0
 GROUP_PIECES = 20_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
+PLACE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
+SEQUENCE_SCHEMA = ("sequence_id long, ids array<int>, pieces array<struct<"
+                   + ", ".join(f"{c}: long" for c in PLACE_FIELDS) + ">>")
+PLAN_FIELDS = ["doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id", "offset"]
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -75,6 +81,25 @@ def first_fit(sizes: list[int], capacity: int) -> list[int]:
     return chosen
 
 
+def _placed(group: pa.Table, number: int, capacity: int) -> pa.Table:
+    """A group's pieces in the order of their sequences, with ``sequence_id`` and ``offset``."""
+    group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    bins = np.array(first_fit(group["length"].to_pylist(), capacity), np.int64)
+    order = np.argsort(bins, kind="stable")
+    group, bins = group.take(pa.array(order)), bins[order]
+    lengths = group["length"].to_numpy()
+    before = np.cumsum(lengths) - lengths
+    offset = before - before[np.searchsorted(bins, bins)]
+    return (group.drop_columns(["packing_group"]).append_column("sequence_id", pa.array((number << 32) + bins))
+            .append_column("offset", pa.array(offset)))
+
+
+def _dealt(pieces: DataFrame, rows: int, group_pieces: int) -> GroupedData:
+    groups = max(1, -(-rows // group_pieces))
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    return dealt.groupBy("packing_group")
+
+
 def pack(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
          group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``start``, ``length``, any others).
@@ -82,26 +107,48 @@ def pack(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
     ``rows`` is the number of pieces, from which the number of random groups follows. Offsets run from
     0 without gaps within a sequence. An empty table gives an empty table.
     """
-    groups = max(1, -(-rows // group_pieces))
-
-    def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
-        bins = np.array(first_fit(group["length"].tolist(), capacity), np.int64)
-        before = group["length"].groupby(bins).cumsum() - group["length"]
-        group = group.assign(sequence_id=(int(key[0]) << 32) + bins, offset=before)
-        return group.drop(columns="packing_group")
-
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(pack_group, schema)
+    return _dealt(pieces, rows, group_pieces).applyInArrow(
+        lambda key, group: _placed(group, key[0].as_py(), capacity), schema)
 
 
-def pack_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The packing plan of ``docs`` (``doc_id``, ``text``): each piece's place and the checksum of its ids.
+def pack_sequences(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
+                   group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """The packed sequences of ``pieces`` as :func:`cut_documents` gives them, one row for each.
 
-    The ids themselves stay out of the shuffle; a reader cuts them from the document by ``start`` and
-    ``length``, and ``ids_crc32`` tells whether they are the same.
+    ``ids`` holds a sequence's token ids; ``pieces`` tells which part of which document stands where.
     """
-    pieces = cut_documents(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    pieces = materialize(pieces, "pieces")
-    return pack(pieces, pieces.count())
+    def join(key: tuple, group: pa.Table) -> pa.Table:
+        placed = _placed(group, key[0].as_py(), capacity)
+        ids = np.frombuffer(b"".join(placed["tokens"].to_pylist()), "<i4")
+        first = np.flatnonzero(placed["offset"].to_numpy() == 0)
+        edges = np.append(first, placed.num_rows).astype(np.int32)
+        starts = np.append(0, np.cumsum(placed["length"].to_numpy()))[edges].astype(np.int32)
+        fields = [placed[c].combine_chunks() for c in PLACE_FIELDS]
+        return pa.table({
+            "sequence_id": placed["sequence_id"].take(pa.array(first)),
+            "ids": pa.ListArray.from_arrays(pa.array(starts), pa.array(ids)),
+            "pieces": pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(fields, PLACE_FIELDS))})
+    return _dealt(pieces, rows, group_pieces).applyInArrow(join, SEQUENCE_SCHEMA)
+
+
+def packed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each piece in ``sequences``, with the CRC-32 of its ids as they stand there."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, held = batch.column("ids"), batch.column("pieces")
+            ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+            sequence = np.repeat(np.arange(batch.num_rows), held.value_lengths().to_numpy())
+            fields = dict(zip(PLACE_FIELDS, held.flatten().flatten()))
+            at = (lists.offsets.to_numpy() - lists.offsets[0].as_py())[sequence] + fields["offset"].to_numpy()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(at, at + fields["length"].to_numpy())]
+            fields |= {"ids_crc32": pa.array(sums, pa.int64()),
+                       "sequence_id": batch.column("sequence_id").take(pa.array(sequence))}
+            yield pa.record_batch([fields[c] for c in PLAN_FIELDS], names=PLAN_FIELDS)
+    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(read, ", ".join(f"{c} long" for c in PLAN_FIELDS))
+
+
+def pack_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The training sequences of ``docs`` (``doc_id``, ``text``); see :func:`pack_sequences`."""
+    pieces = materialize(cut_documents(docs, tokenizer_path), "pieces")
+    return pack_sequences(pieces, pieces.count())

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rankframe.llm import (chat, decontamination, jaccard_join, language, licenses, packing, quality, repeats,
                            token_files, url_rules)
 from rankframe.llm.tokens import tokenizer_file
-from rankframe.session import read_table, scratch_path
+from rankframe.session import materialize, read_table, scratch_path
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document packed into training sequences of 1024 ids: one row for each piece."""
-    return packing.pack_table(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    """Every document packed into training sequences of 1024 ids: one row for each piece, read back from them."""
+    sequences = packing.pack_table(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return packing.packed_pieces(materialize(sequences, "sequences"))
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:

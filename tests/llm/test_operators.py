@@ -96,6 +96,22 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     assert packing.pack_table(nothing, path).count() == 0
 
 
+def test_packed_sequences_hold_the_ids(docs, rows):
+    sequences = packing.pack_table(docs, tokenizer_file()).collect()
+    found = Counter()
+    for s in sequences:
+        assert len(s["ids"]) == sum(p["length"] for p in s["pieces"]) <= packing.SEQUENCE_TOKENS
+        for p in s["pieces"]:
+            found[p["doc_id"], p["start"], _crc(s["ids"][p["offset"]:p["offset"] + p["length"]])] += 1
+    want = Counter()
+    for doc_id, t, *_ in rows:
+        ids = _ids(t, 0)
+        want.update((doc_id, i, _crc(ids[i:i + 1024])) for i in range(0, len(ids), 1024))
+    assert found == want
+    listed = packing.packed_pieces(docs.sparkSession.createDataFrame(sequences, packing.SEQUENCE_SCHEMA))
+    assert Counter((r["doc_id"], r["start"], r["ids_crc32"]) for r in listed.collect()) == want
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     rng = random.Random(3)
     sizes = [rng.randint(1, 50) for _ in range(500)]

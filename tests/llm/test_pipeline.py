@@ -1,7 +1,9 @@
 """The corpus stages on made-up rows with nulls, copies and clashing column names."""
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rankframe.llm.tokens import tokenizer_file
 
 
 def words(prefix, n):
@@ -32,7 +34,13 @@ def test_every_stage_acts_on_what_the_one_before_left(spark, tables):
     assert left == [[0, 1, 2, 3, 6, 7, 7], [0, 1, 3, 6, 7], [0, 1, 3, 6, 7], [0, 1, 3, 7]]
     cut = docs.where("doc_id = 3").first()
     assert cut["text"].split() == words("b", 30).split() and cut["n_chars"] == len(cut["text"])
-    assert corpus_pipeline.run(spark, tables).select("doc_id").distinct().count() == 4
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file()), {}
+    for sequence in corpus_pipeline.run(spark, tables).collect():
+        for piece in sequence["pieces"]:
+            ids = sequence["ids"][piece["offset"]:piece["offset"] + piece["length"]]
+            packed[piece["doc_id"]] = tokenizer.decode(ids[:-1])
+    assert packed == texts and len(packed) == 4
 
 
 def test_every_stage_takes_an_empty_table(spark, tables):
