@@ -281,6 +281,13 @@ def test_license_sentences(spark, nothing):
     texts = {full: ["MIT"], "Title.\nlicensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"], None: [], "": [],
              "It is not released under the MIT License today": [],
              "Released under the MIT License. Released under the MIT License.": ["MIT", "MIT"]}
+    grant, endorse = licenses.SENTENCES["bsd-grant"], licenses.SENTENCES["bsd-endorse"]
+    texts |= {f"{grant}\n3. {endorse.replace('{name}', name)}": ["BSD-3-Clause"]
+              for name in ("the copyright holder", "the University", "Example, Inc.")}
+    texts |= {f"{grant} {endorse.replace('{name}', 'x ' * 31)}": ["BSD-2-Clause"], grant: ["BSD-2-Clause"]}
+    for name, key in [("LGPL-2.1-or-later", "lgpl21-free"), ("AGPL-3.0-or-later", "agpl-free"), ("ISC", "isc-grant"),
+                      ("MPL-2.0", "mpl2-header"), ("Unlicense", "unlicense")]:
+        texts[licenses.SENTENCES[key].replace("{name}", "library")] = [name]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licenses string")
     found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in licenses.find_licenses(docs).collect()}
     assert [found[i] for i in range(len(texts))] == list(texts.values())
