@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 GROUP_PIECES = 20_000
 
-PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary, draw long"
 PLACE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
 SEQUENCE_SCHEMA = ("sequence_id long, ids array<int>, pieces array<struct<"
                    + ", ".join(f"{c}: long" for c in PLACE_FIELDS) + ">>")
@@ -36,7 +36,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
 
     ``tokens`` holds a piece's ids as little-endian unsigned 32-bit integers; ``start`` counts its
     document's ids before it. A null or empty text is a document of the end id alone. Rows are
-    treated one by one, so repeated rows and null ids keep their own pieces.
+    treated one by one, so repeated rows and null ids keep their own pieces. ``draw`` is a random number
+    for each piece, by which :func:`pack` deals out even pieces that are all alike.
     """
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
         ids, first = encoder(tokenizer_path).encode(chunk.column(1))
@@ -50,9 +51,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
         edges = np.append(first[row] + start, first[-1]).astype(np.int32) * 4
         tokens = pa.BinaryArray.from_buffers(
             pa.binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
+        draw = np.random.default_rng(zlib.crc32(ids)).integers(1 << 62, size=len(row))
         return pa.record_batch([chunk.column(0).take(pa.array(row)), pa.array(start), pa.array(length),
-                                pa.array(sizes[row]), tokens],
-                               names=["doc_id", "start", "length", "doc_tokens", "tokens"])
+                                pa.array(sizes[row]), tokens, pa.array(draw)],
+                               names=["doc_id", "start", "length", "doc_tokens", "tokens", "draw"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         per_chunk(cut, most=ENCODE_BYTES), PIECE_SCHEMA)
 
@@ -96,13 +98,13 @@ def _placed(group: pa.Table, number: int, capacity: int) -> pa.Table:
 
 def _dealt(pieces: DataFrame, rows: int, group_pieces: int) -> GroupedData:
     groups = max(1, -(-rows // group_pieces))
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = pieces.withColumn("packing_group", F.pmod("draw", F.lit(groups)))
     return dealt.groupBy("packing_group")
 
 
 def pack(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
          group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``start``, ``length``, any others).
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``start``, ``length``, ``draw``, any others).
 
     ``rows`` is the number of pieces, from which the number of random groups follows. Offsets run from
     0 without gaps within a sequence. An empty table gives an empty table.

@@ -96,6 +96,13 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     assert packing.pack_table(nothing, path).count() == 0
 
 
+def test_pieces_without_an_id_are_dealt_to_all_groups(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    packed = packing.pack(packing.cut_documents(docs, tokenizer_file()), 2000, group_pieces=200)
+    sizes = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 2000 and max(sizes) < 400
+
+
 def test_packed_sequences_hold_the_ids(docs, rows):
     sequences = packing.pack_table(docs, tokenizer_file()).collect()
     found = Counter()
