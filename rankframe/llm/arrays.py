@@ -11,8 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+#: Bytes of text that are hashed at a time, which bounds the memory that one very long text takes.
+HASH_BYTES = 1 << 20
 
 _BITS = (1 << 64) - 1
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -115,11 +118,48 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = SPACED_WORD, lower: bool
     if lower:
         codes = codes.copy()
         codes[0x41:0x5B] = codes[0x61:0x7B]
-    powers = _byte_powers.upto(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(codes[data] * powers[0, :n], out=sums[1:])
-    code = mix((sums[end] - sums[start]) * powers[1, start])
-    return Words(data, offsets, start, end, code, np.searchsorted(start, offsets))
+    return Words(data, offsets, start, end, _word_codes(data, start, end, codes), np.searchsorted(start, offsets))
+
+
+def _word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hash of each word ``data[start[i]:end[i]]``, as a polynomial in the codes of its bytes."""
+    code = np.empty(len(start), np.uint64)
+    low = 0
+    while low < len(start):
+        a = int(start[low])
+        high = int(np.searchsorted(end, a + HASH_BYTES, side="right"))
+        if high <= low:  # one word longer than all that
+            total, factor = 0, pow(_BYTE_BASE, HASH_BYTES, 1 << 64)
+            for at in reversed(range(a, int(end[low]), HASH_BYTES)):
+                block = codes[data[at:min(at + HASH_BYTES, int(end[low]))]]
+                total = (total * factor + int((block * _byte_powers.upto(len(block))[0]).sum())) & _BITS
+            code[low] = total
+            low += 1
+            continue
+        b = int(end[high - 1])
+        powers = _byte_powers.upto(b - a + 1)
+        sums = np.zeros(b - a + 1, np.uint64)
+        np.cumsum(codes[data[a:b]] * powers[0, :b - a], out=sums[1:])
+        first, last = start[low:high] - a, end[low:high] - a
+        code[low:high] = (sums[last] - sums[first]) * powers[1, first]
+        low = high
+    return mix(code)
+
+
+def without_words(texts: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts without the words marked in ``gone`` and the white space after them; null ones stay null."""
+    places = np.flatnonzero(gone)
+    if not len(places):
+        return texts
+    after = np.append(words.start, len(words.data))[places + 1]
+    after = np.minimum(after, words.offsets[words.row_of(places) + 1])
+    change = np.zeros(len(words.data) + 1, np.int8)
+    np.add.at(change, words.start[places], 1)
+    np.add.at(change, after, -1)
+    keep = np.cumsum(change[:-1], dtype=np.int8) == 0
+    offsets = np.append(0, np.cumsum(keep))[words.offsets]
+    kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(words.data[keep]))
+    return pc.if_else(texts.is_valid(), kept.cast(pa.string()), pa.scalar(None, pa.string()))
 
 
 def window_codes(code: np.ndarray, length: int) -> np.ndarray:

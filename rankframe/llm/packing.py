@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, functions as F
 
 from rankframe.llm.arrays import per_chunk
 from rankframe.llm.tokens import ENCODE_BYTES, encoder
@@ -23,40 +24,51 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 GROUP_PIECES = 20_000
 
-PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary, draw long"
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
 PLACE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
 SEQUENCE_SCHEMA = ("sequence_id long, ids array<int>, pieces array<struct<"
                    + ", ".join(f"{c}: long" for c in PLACE_FIELDS) + ">>")
-PLAN_FIELDS = ["doc_id", "start", "length", "doc_tokens", "ids_crc32", "sequence_id", "offset"]
+
+
+def random_draw() -> Column:
+    """A random whole number for each row, the same whenever a task is run again."""
+    return (F.rand() * (1 << 53)).cast("long")
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                   end_id: int = END_ID) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and cut each document into pieces of up to ``capacity`` ids.
 
-    ``tokens`` holds a piece's ids as little-endian unsigned 32-bit integers; ``start`` counts its
-    document's ids before it. A null or empty text is a document of the end id alone. Rows are
-    treated one by one, so repeated rows and null ids keep their own pieces. ``draw`` is a random number
-    for each piece, by which :func:`pack` deals out even pieces that are all alike.
+    ``tokens`` holds a piece's ids as little-endian unsigned integers, of two bytes where the vocabulary allows
+    it, else of four (see :func:`token_ids`); ``start`` counts its document's ids before it. A null or empty
+    text is a document of the end id alone. Rows are treated one by one, so repeated rows and null ids keep
+    their own pieces. ``draw`` is a random number for each piece, by which :func:`pack` deals out even pieces
+    that are all alike.
     """
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ids, first = encoder(tokenizer_path).encode(chunk.column(1))
-        ids = np.insert(ids, first[1:], end_id)
+        encode = encoder(tokenizer_path)
+        ids, first = encode.encode(chunk.column(1))
+        ids = np.insert(ids, first[1:], end_id).astype(encode.id_type)
         first = first + np.arange(len(first))
         sizes = np.diff(first)
         pieces = -(-sizes // capacity)
         row = np.repeat(np.arange(len(sizes)), pieces)
         start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
         length = np.minimum(sizes[row] - start, capacity)
-        edges = np.append(first[row] + start, first[-1]).astype(np.int32) * 4
+        edges = np.append(first[row] + start, first[-1]).astype(np.int32) * ids.itemsize
         tokens = pa.BinaryArray.from_buffers(
-            pa.binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])
-        draw = np.random.default_rng(zlib.crc32(ids)).integers(1 << 62, size=len(row))
+            pa.binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
         return pa.record_batch([chunk.column(0).take(pa.array(row)), pa.array(start), pa.array(length),
-                                pa.array(sizes[row]), tokens, pa.array(draw)],
-                               names=["doc_id", "start", "length", "doc_tokens", "tokens", "draw"])
+                                pa.array(sizes[row]), tokens],
+                               names=["doc_id", "start", "length", "doc_tokens", "tokens"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        per_chunk(cut, most=ENCODE_BYTES), PIECE_SCHEMA)
+        per_chunk(cut, most=ENCODE_BYTES), PIECE_SCHEMA).withColumn("draw", random_draw())
+
+
+def token_ids(tokens: list[bytes], total: int) -> np.ndarray:
+    """The ids of pieces as :func:`cut_documents` stores them, ``total`` in number, one piece after another."""
+    data = b"".join(tokens)
+    return np.frombuffer(data, f"<u{len(data) // max(total, 1) or 4}")
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[int]:
@@ -122,7 +134,7 @@ def pack_sequences(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS
     """
     def join(key: tuple, group: pa.Table) -> pa.Table:
         placed = _placed(group, key[0].as_py(), capacity)
-        ids = np.frombuffer(b"".join(placed["tokens"].to_pylist()), "<i4")
+        ids = token_ids(placed["tokens"].to_pylist(), pc.sum(placed["length"]).as_py()).astype(np.int32)
         first = np.flatnonzero(placed["offset"].to_numpy() == 0)
         edges = np.append(first, placed.num_rows).astype(np.int32)
         starts = np.append(0, np.cumsum(placed["length"].to_numpy()))[edges].astype(np.int32)
@@ -135,19 +147,23 @@ def pack_sequences(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row for each piece in ``sequences``, with the CRC-32 of its ids as they stand there."""
+    """One row for each piece in ``sequences``, with its fields and the CRC-32 of its ids as they stand there."""
+    schema = sequences.select(F.explode("pieces").alias("piece")).select("piece.*").schema
+    names = schema.names
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists, held = batch.column("ids"), batch.column("pieces")
             ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
             sequence = np.repeat(np.arange(batch.num_rows), held.value_lengths().to_numpy())
-            fields = dict(zip(PLACE_FIELDS, held.flatten().flatten()))
+            fields = dict(zip(names, held.flatten().flatten()))
             at = (lists.offsets.to_numpy() - lists.offsets[0].as_py())[sequence] + fields["offset"].to_numpy()
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(at, at + fields["length"].to_numpy())]
             fields |= {"ids_crc32": pa.array(sums, pa.int64()),
                        "sequence_id": batch.column("sequence_id").take(pa.array(sequence))}
-            yield pa.record_batch([fields[c] for c in PLAN_FIELDS], names=PLAN_FIELDS)
-    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(read, ", ".join(f"{c} long" for c in PLAN_FIELDS))
+            yield pa.record_batch(fields)
+    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(
+        read, schema.add("ids_crc32", "long").add("sequence_id", "long"))
 
 
 def pack_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:

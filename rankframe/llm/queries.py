@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rankframe.llm import (chat, decontamination, jaccard_join, language, licenses, packing, quality, repeats,
-                           token_files, url_rules)
+from rankframe.llm import (best_fit, chat, decontamination, jaccard_join, language, licenses, packing, periodic_runs,
+                           quality, repeats, token_files, turn_repair, url_rules)
 from rankframe.llm.tokens import tokenizer_file
 from rankframe.session import materialize, read_table, scratch_path
 
@@ -16,6 +16,13 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_pieces(materialize(sequences, "sequences"))
 
 
+def pack_whole_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document packed, whole if it fits, into as few sequences of 2048 ids as can be: one row for each piece."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = materialize(best_fit.whole_documents(docs, tokenizer_file()), "pieces")
+    return packing.packed_pieces(materialize(best_fit.pack_whole(pieces, pieces.count()), "sequences"))
+
+
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the corpus's token files, read back from them."""
     path = scratch_path(spark, "tokens")
@@ -67,6 +74,43 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat.conversation_digests(chat.format_conversations(turns))
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each of ``conversations`` (``conv_id``) the faults of its ``turns``, the cheapest repair and its digest.
+
+    A conversation without turns needs no repair.
+    """
+    numbered = materialize(turn_repair.numbered_turns(turns), "numbered-turns")
+    plans = materialize(turn_repair.plan_repairs(numbered), "repairs")
+    hashes = turn_repair.conversation_hashes(turn_repair.repaired_turns(numbered, plans))
+    gaps = (numbered.groupBy("conv_id", "turn").count().groupBy("conv_id")
+            .agg((F.max("turn") - F.min("turn") + 1 - F.count("turn")).alias("gaps")))
+    found = conversations.select("conv_id").distinct()
+    for part in (plans, hashes, gaps):
+        part = part.withColumnRenamed("conv_id", "key")
+        found = found.join(part, F.col("conv_id").eqNullSafe(F.col("key")), "left").drop("key")
+    number = lambda x: F.coalesce(x, F.lit(0)).cast("long")
+    faults = [number(F.length(F.regexp_replace("faults", f"[^{name[0]}]", ""))).alias(name)
+              for name in ("blank", "duplicate", "truncated")]
+    return found.select("conv_id", number("gaps").alias("gaps"), *faults, number("illegal").alias("illegal"),
+                        number("cost").alias("cost"), F.coalesce("edits", F.lit("")).alias("audit"),
+                        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """For each of ``docs`` (``doc_id``, ``text``) its periodic runs, the longest one and what is left without repeats."""
+    found = periodic_runs.collapse_runs(docs.select(F.col("doc_id").alias("row"), "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D\x20]+", " "))
+    return (found.withColumn("longest", longest)
+            .select(F.col("row").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+                    (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256)
+                    .alias("runs_sha256"), F.sha2(words, 256).alias("collapsed_sha256")))
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence sentences and licences that every document states."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from rankframe.llm.arrays import per_chunk, ragged, span_codes, window_codes, words_of
+from rankframe.llm.arrays import per_chunk, ragged, span_codes, window_codes, without_words, words_of
 from rankframe.session import materialize
 
 WINDOW_WORDS = 50
@@ -137,20 +137,7 @@ def remove_repeats(rows: DataFrame, window: int = WINDOW_WORDS, k: int = KMER_WO
         np.add.at(depth, starts + counts + window - 1, -1)
         covered = np.cumsum(depth[:-1]) > 0
         removed = np.diff(np.append(0, np.cumsum(covered))[words.first])
-        # Bytes from a covered word up to the next word, or the end of its text, go.
-        gone = np.flatnonzero(covered)
-        after = np.append(words.start, len(words.data))[gone + 1]
-        after = np.minimum(after, words.offsets[words.row_of(gone) + 1])
-        change = np.zeros(len(words.data) + 1, np.int8)
-        np.add.at(change, words.start[gone], 1)
-        np.add.at(change, after, -1)
-        keep = np.cumsum(change[:-1], dtype=np.int8) == 0
-        offsets = np.append(0, np.cumsum(keep))[words.offsets]
-        kept = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets),
-                                                pa.py_buffer(words.data[keep])).cast(pa.string())
-        if texts.null_count:
-            kept = pa.array([t if ok else None for t, ok in zip(kept.to_pylist(), texts.is_valid().to_pylist())],
-                            pa.string())
+        kept = without_words(texts, words, covered)
         return pa.record_batch([chunk.column("row"), kept, pa.array(words.counts), pa.array(removed)],
                                names=["row", "text", "n_words", "n_removed"])
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")

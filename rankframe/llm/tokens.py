@@ -1,8 +1,8 @@
 """Fast encoding of many texts with a byte-level BPE vocabulary.
 
 Such a tokenizer never merges across the borders between words, so a text is cut at borders that are
-certain, every distinct piece is encoded once by the tokenizers library, and the ids are put together
-with NumPy. The ids are those of encoding each text as a whole. Tokens added to the vocabulary, such as
+certain, every distinct piece is encoded once by the tokenizers library (a plain word straight by the
+library's merges), and the ids are put together with NumPy. The ids are those of encoding each text as a whole. Tokens added to the vocabulary, such as
 ``<|endoftext|>``, have their own ids wherever a text holds them, and divide it as the library does.
 """
 
@@ -11,16 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from rankframe.llm.arrays import byte_set, text_bytes
 
-#: Pieces that each Python worker remembers; beyond it, the memory starts afresh.
-REMEMBERED_PIECES = 500_000
-PIECES_PER_CALL = 2_000
+#: Pieces that each Python worker remembers of late; as many from before stay until these are full.
+REMEMBERED_PIECES = 200_000
 #: Text that one call of ``encode`` should hold at most, for speed and memory.
 ENCODE_BYTES = 4 << 20
 
@@ -30,7 +29,8 @@ _WIDE_SPACE = byte_set((0xC2, 0xC2), (0xE1, 0xE3))
 _ALNUM = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
 _MARK = byte_set((0x21, 0x7E)) & ~_ALNUM
 _MARK[0x27] = False  # an apostrophe may start a contraction
-_PLAIN = re.compile(rb"[ \n]?[^\s\xc2\xe1-\xe3]+")
+#: A word of Latin, Greek or Cyrillic letters, which the tokenizer never divides before its merges.
+_WORD = re.compile(rb" ?(?:[A-Za-z]|[\xc3-\xd4][\x80-\xbf])+")
 
 
 def _border_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -54,27 +54,21 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         added = parts.get("added_tokens") or []
-        contents = sorted((x["content"].encode() for x in added), key=len, reverse=True)
-        self._added = re.compile(b"|".join(map(re.escape, contents)) or b"(?!)")
+        self._added_texts = {x["content"].encode() for x in added}
+        longest_first = sorted(self._added_texts, key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         splitter = parts["pre_tokenizer"] or {}
         self._in_pieces = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                            and not splitter.get("add_prefix_space") and not parts["normalizer"]
                            and not any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in added)
                            and len({x["normalized"] for x in added}) < 2)
-        vocabulary = self._tokenizer.get_vocab()
-        self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self._id_bytes[number] = len(token)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._ends = np.zeros(1 << 16, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        #: Bytes of an id: two where the vocabulary allows it.
+        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._newline = self._ids_of([b"\n"])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and for each text the position of its first id, with the total at the end."""
@@ -100,54 +94,53 @@ class Encoder:
         pieces = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
-        starts = np.where(numbers > 0, self._ends[numbers - 1], 0)
-        lengths = self._ends[numbers] - starts
+        known = self._ids_of(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.id_type.itemsize
+        numbers = coded.indices.to_numpy()
+        starts, lengths = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
         before = np.zeros(len(numbers) + 1, np.int64)
         np.cumsum(lengths, out=before[1:])
-        ids = self._ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
-        return ids, before[np.searchsorted(borders, offsets)]
-
-    def _numbers(self, pieces: pa.Array) -> np.ndarray:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._forget()
-        found = pc.index_in(pieces, value_set=self._known)
-        if found.null_count:
-            self._learn(pieces.filter(found.is_null()).to_pylist())
-            found = pc.index_in(pieces, value_set=self._known)
-        return found.to_numpy()
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Encode pieces. Plain ones go many to a call, a line break between them as a border."""
-        plain = [x for x in new if _PLAIN.fullmatch(x) and not self._added.fullmatch(x)] if self._in_pieces else []
-        groups = [plain[i:i + PIECES_PER_CALL] for i in range(0, len(plain), PIECES_PER_CALL)]
-        together = set(plain)
-        alone = [x for x in new if x not in together]
-        ids, lengths = [], []
-        for group, found in zip(groups, self._encode([b"\n".join(g).decode() for g in groups])):
-            sizes = np.fromiter(map(len, group), np.int64, len(group))
-            starts = np.cumsum(sizes + 1) - sizes - 1
-            token_starts = np.cumsum(self._id_bytes[found]) - self._id_bytes[found]
-            low, high = np.searchsorted(token_starts, starts), np.searchsorted(token_starts, starts + sizes)
-            keep = np.ones(len(found), bool)
-            keep[high[:-1]] = False
-            ids.append(found[keep])
-            lengths.append(high - low)
-        rest = self._encode([x.decode(errors="replace") for x in alone])
-        ids += rest
-        lengths.append(np.fromiter(map(len, rest), np.int64, len(rest)))
-        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-        known = len(self._known)
-        used = int(self._ends[known - 1]) if known else 0
-        self._ids = _room(self._ids, used + len(ids))
-        self._ends = _room(self._ends, known + len(new))
-        self._ids[used:used + len(ids)] = ids
-        self._ends[known:known + len(new)] = used + np.cumsum(lengths)
-        self._known = pa.concat_arrays([self._known, pa.array(plain + alone, pa.large_binary())])
-
-
-def _room(values: np.ndarray, size: int) -> np.ndarray:
-    return values if size <= len(values) else np.concatenate([values, np.zeros(size, values.dtype)])
+        ids = np.frombuffer(b"".join(known), self.id_type)
+        ids = ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)]
+        return ids.astype(np.uint32), before[np.searchsorted(borders, offsets)]
+
+    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, from memory where it has been seen lately."""
+        found = list(map(self._recent.get, pieces))
+        missing = [i for i, x in enumerate(found) if x is None]
+        others = []
+        for i in missing:
+            piece = pieces[i]
+            ids = self._older.get(piece) or self._word_ids(piece)
+            if ids is None:
+                others.append(i)
+            else:
+                found[i] = ids
+        texts = [pieces[i].decode(errors="replace") for i in others]
+        for i, x in zip(others, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[i] = np.array(x.ids, self.id_type).tobytes()
+        if len(self._recent) > REMEMBERED_PIECES:
+            self._older, self._recent = self._recent, {}
+        self._recent.update((pieces[i], found[i]) for i in missing)
+        return found
+
+    def _word_ids(self, piece: bytes) -> bytes | None:
+        """The ids of a single word, straight from the merges; none where the piece is anything else."""
+        word = piece[1:] if piece[0] == 0x0A else piece
+        if not self._in_pieces or piece in self._added_texts:
+            return None
+        if not (word[word[:1] == b" ":].isalpha() or _WORD.fullmatch(word) and word.decode().strip(" ").isalpha()):
+            return None
+        letters = word.decode("latin-1").translate(self._letters)
+        ids = array(self.id_type.char, [x.id for x in self._model.tokenize(letters)]).tobytes()
+        return ids if word is piece else self._newline + ids
+
+
+def _byte_letters() -> dict[int, int]:
+    """The character by which a byte-level vocabulary writes each byte: visible ones stand for themselves."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [x for x in range(256) if x not in visible]
+    return {x: x for x in visible} | {x: 256 + i for i, x in enumerate(hidden)}
 
 
 _encoders: dict[str, Encoder] = {}

@@ -89,7 +89,7 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     packed = packing.pack(pieces, pieces.count(), capacity=128, group_pieces=50).toPandas()
     for doc_id, t in {(r[0], r[1]) for r in rows if r[0] not in (None, 12)}:
         mine = packed[packed.doc_id == doc_id].sort_values("start")
-        found = np.frombuffer(b"".join(bytes(x) for x in mine.tokens), "<u4").tolist()
+        found = packing.token_ids([bytes(x) for x in mine.tokens], mine.length.sum()).tolist()
         assert found == _ids(t, 0) and set(mine.doc_tokens) == {len(found)}
     filled = packed.sort_values(["sequence_id", "offset"]).groupby("sequence_id").length
     assert (filled.cumsum() - packed.length == packed.offset).all() and filled.sum().max() <= 128
