@@ -28,6 +28,7 @@ many as partitions).
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -40,7 +41,7 @@ from pyspark.ml.stat import Summarizer
 
 from rankframe.functions.vectors import dot_literal
 from rankframe.operators.scoring import model_inputs
-from rankframe.session import shuffle_partitions
+from rankframe.session import scratch_path, shuffle_partitions
 
 # With |z| at most this, exp(z) neither overflows nor loses precision.
 _SAFE_SCORE_BOUND = 300.0
@@ -61,8 +62,8 @@ class QueryLayout:
     scaled value lies in [-1, 1], which lets the score bound come from the
     weights alone.
 
-    The layout is cached while iterations run; pass ``docs`` read from a
-    written table so that a lost block is rebuilt from that table.
+    The layout is a stored table with one bucket for each partition, and is cached while iterations run. A
+    block that is lost with its executor is read again from its bucket, without another shuffle.
     """
 
     def __init__(self, docs: DataFrame, max_abs: Sequence[float], own_scale: bool = True,
@@ -98,15 +99,16 @@ class QueryLayout:
                 .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("_parts")),
                                                F.lit(0)).cast("int"))
                 .withColumn("hot", F.col("_parts").isNotNull())
-                .withColumn("_xv", array_to_vector("_x"))
                 .drop("_parts")
                 .repartition(n, "qid", "part")
                 .sortWithinPartitions("qid", "part"))
-        # Kept in memory with its hash partitioning, which every iteration's
-        # per-(qid, part) aggregate reuses without an exchange. (A checkpoint
-        # would drop the partitioning; callers pass a written table instead,
-        # so a lost block is rebuilt from that table and one repartition.)
-        self.docs = laid.persist(StorageLevel.MEMORY_AND_DISK)
+        # Buckets keep the hash partitioning, which every iteration's per-(qid, part)
+        # aggregate reuses without an exchange.
+        self.table = f"query_layout_{uuid.uuid4().hex}"
+        (laid.write.bucketBy(n, "qid", "part").sortBy("qid", "part").format("parquet")
+         .option("path", scratch_path(spark, "query-layout")).saveAsTable(self.table))
+        self.docs = (spark.table(self.table).withColumn("_xv", array_to_vector("_x"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
         self.docs.count()
         if own_scale:
             self.x_bound = [1.0] + [1.0 if m != 0 else 0.0 for m in max_abs]
@@ -118,7 +120,9 @@ class QueryLayout:
                                         .withColumn("_e", ey))[0]
 
     def release(self) -> None:
+        """Forget the cached blocks and the table's name; its files go with the other intermediate tables."""
         self.docs.unpersist()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
     def _score(self, weights: Sequence[float]):
         return dot_literal("_x", weights, unrolled=self.compiled_scores)

@@ -13,19 +13,18 @@ undiscounted. It therefore grades the k lowest-scored documents.
 
 Only the top k of each (query, model) enter a DCG, so the score side uses a
 window group limit; the positional metric also needs each top-k document's
-position in the full label order, which comes from the skew-safe full
-ranking.
+position in the full label order, which comes from counts of the documents
+before it, without ranking the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankframe.operators.ranking import (DEFAULT_MAX_GROUP_ROWS, direction_order,
-                                         rank_within_groups, top_k_per_group)
+from rankframe.operators.ranking import direction_order, top_k_per_group
 
 
 def _log2(c: Column) -> Column:
@@ -67,20 +66,33 @@ def query_sizes(docs: DataFrame) -> DataFrame:
     return docs.groupBy("qid").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
+def ideal_positions(top: DataFrame, docs: DataFrame, direction: str = "asc") -> DataFrame:
+    """Where the documents of ``top`` (``qid``, ``doc_id``) stand when their query is ordered by label.
+
+    Returns ``qid, doc_id, ideal, n_docs``. The ids in ``top`` cut each query's documents into cells of one
+    label and one range of ids. A document of ``top`` is the first of its cell, so the cells before it hold
+    just the documents before it. Only cells are shuffled and ordered, never all documents of a query. Rows of
+    cells that begin with another document are of no use, and go when the result is joined to ``top``.
+    """
+    ids = top.groupBy("qid").agg(F.array_sort(F.collect_set("doc_id")).alias("_ids"))
+    cells = (docs.select("qid", "doc_id", "label").join(ids, "qid")
+             .withColumn("_cell", F.size(F.filter("_ids", lambda x: x <= F.col("doc_id"))))
+             .groupBy("qid", "label", "_cell").agg(F.count(F.lit(1)).alias("_n"), F.min("doc_id").alias("doc_id")))
+    query = Window.partitionBy("qid")
+    before = query.orderBy(direction_order("label", direction, "_cell")).rowsBetween(Window.unboundedPreceding, -1)
+    return cells.select("qid", "doc_id", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("ideal"),
+                        F.sum("_n").over(query).alias("n_docs"))
+
+
 def positional_ndcg(scores: DataFrame, docs: DataFrame, k: int = 5,
-                    score_direction: str = "asc", ideal_direction: str = "asc",
-                    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                    score_direction: str = "asc", ideal_direction: str = "asc") -> DataFrame:
     """``qid, model, n_docs, dcg, idcg, ndcg`` of the positional metric.
 
     ``scores`` has ``qid, doc_id, model, score``; ``docs`` has ``qid, doc_id, label``.
     """
-    ideal = rank_within_groups(docs.select("qid", "doc_id", "label"), ["qid"],
-                               direction_order("label", ideal_direction), "ideal",
-                               max_group_rows).select("qid", "doc_id", "ideal")
-    sizes = query_sizes(docs)
     top = top_k_per_group(scores.select("qid", "doc_id", "model", "score"), ["qid", "model"],
                           direction_order("score", score_direction), k, "rank")
-    gains = (top.join(ideal, ["qid", "doc_id"]).join(sizes, "qid")
+    gains = (top.join(ideal_positions(top, docs, ideal_direction), ["qid", "doc_id"])
              .select("qid", "model", "n_docs",
                      (positional_gain(F.col("n_docs"), F.col("ideal"))
                       / positional_discount(F.col("rank"))).alias("_g")))
@@ -161,7 +173,6 @@ def ndcg_curve(graded_at: DataFrame) -> DataFrame:
 
 def worst_queries(graded: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` lowest-NDCG queries with a non-zero ideal DCG, ties to the smaller qid."""
-    from pyspark.sql import Window
     worst = (graded.where(F.col("idcg") > 0)
              .orderBy(F.col("ndcg").asc(), F.col("qid").asc()).limit(int(n)))
     w = Window.orderBy(F.col("ndcg").asc(), F.col("qid").asc())
@@ -169,7 +180,7 @@ def worst_queries(graded: DataFrame, n: int = 20) -> DataFrame:
                         "n_docs", "ndcg")
 
 
-def query_wins(graded: DataFrame, models: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+def query_wins(graded: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """For each model pair a < b: queries on which a wins, ties or loses by graded NDCG."""
     a = graded.select("qid", F.col("model").alias("model_a"), F.col("ndcg").alias("_a"))
     b = graded.select("qid", F.col("model").alias("model_b"), F.col("ndcg").alias("_b"))

@@ -324,7 +324,7 @@ def train_resume(judgments: DataFrame, state_dir: str, iterations: int = 10, ste
                                  "feature_idx int, weight double, iteration int")
 
 
-def score_and_grade(docs: DataFrame, models: Mapping[str, Sequence[float]],
+def score_and_grade(docs: DataFrame, models: Mapping[str, Sequence[float]] | DataFrame,
                     stats: Sequence[float], k: int = 5) -> DataFrame:
     """``qid, model, n_docs, ndcg_positional, ndcg_graded`` of every model."""
     scores = linear_score(docs, models, stats, keep=["label"])
@@ -334,11 +334,11 @@ def score_and_grade(docs: DataFrame, models: Mapping[str, Sequence[float]],
     return pos.join(gra, ["qid", "model"])
 
 
-def evaluate_from_table(judgments: DataFrame, models: Mapping[str, Sequence[float]],
+def evaluate_from_table(judgments: DataFrame, models: Mapping[str, Sequence[float]] | DataFrame,
                         out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Per-query positional and graded NDCG@k of every model on the current test judgments."""
     docs = materialize(split_documents(current_judgments(judgments), "test"), "test-docs")
-    per_query = score_and_grade(docs, models, fit_max_abs(docs), k)
+    per_query = score_and_grade(docs, models, fit_max_abs(docs, width=FEATURE_WIDTH), k)
     if out_dir is not None:
         per_query = write_table(per_query, os.path.join(out_dir, "per_query"))
         (per_query.groupBy("model").agg(F.count(F.lit(1)).alias("n_queries"),
@@ -348,12 +348,12 @@ def evaluate_from_table(judgments: DataFrame, models: Mapping[str, Sequence[floa
     return per_query
 
 
-def evaluate_with_train_scale(judgments: DataFrame, models: Mapping[str, Sequence[float]],
+def evaluate_with_train_scale(judgments: DataFrame, models: Mapping[str, Sequence[float]] | DataFrame,
                               out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Models evaluated on test judgments scaled with the training split's statistics."""
     spark = judgments.sparkSession
     current = materialize(current_judgments(judgments), "current")
-    stats = fit_max_abs(split_documents(current, "train"))
+    stats = fit_max_abs(split_documents(current, "train"), width=FEATURE_WIDTH)
     per_query = score_and_grade(split_documents(current, "test"), models, stats, k)
     result = per_query.groupBy("model").agg(F.count(F.lit(1)).alias("n_queries"),
                                             F.avg("ndcg_positional").alias("mean_positional"),
@@ -372,7 +372,7 @@ def step_size_sweep(judgments: DataFrame, steps: Sequence[float] = (1e-6, 1e-5,
     train = split_documents(current, "train").select("qid", "doc_id", "label", "features")
     vali = split_documents(current, "vali")
     stats = fit_max_abs(train)
-    vali_stats = fit_max_abs(vali)
+    vali_stats = fit_max_abs(vali, width=len(stats))
     layout = QueryLayout(train, stats)
     finals = {}
     try:

@@ -61,15 +61,23 @@ def _models(spark: SparkSession, tables_dir: str, names=None) -> dict[str, list[
                           width=FEATURE_WIDTH + 1)
 
 
+def _all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weights of every saved model, as a table."""
+    return load_models(read_table(spark, tables_dir, "model_files"))
+
+
+def _scale(docs: DataFrame) -> list[float]:
+    """The largest absolute values over ``docs``, 0 for each feature where there are no documents."""
+    return feat.fit_max_abs(docs, width=FEATURE_WIDTH)
+
+
 def _judged(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     return jobs.judged_file(read_table(spark, tables_dir, "judged_lines"), file)
 
 
-def _scores(spark: SparkSession, tables_dir: str, split: str = "test") -> tuple[DataFrame, DataFrame, list]:
+def _scores(spark: SparkSession, tables_dir: str, split: str = "test") -> tuple[DataFrame, DataFrame]:
     docs = materialize(_split(spark, tables_dir, split), f"{split}-docs")
-    stats = feat.fit_max_abs(docs)
-    models = _models(spark, tables_dir)
-    return score_linear(docs, models, stats, keep=["label"]), docs, sorted(models)
+    return score_linear(docs, _all_models(spark, tables_dir), _scale(docs), keep=["label"]), docs
 
 
 # ----- judgments table -------------------------------------------------------
@@ -104,17 +112,17 @@ def judgments_merge(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_
 
 # ----- features ----------------------------------------------------------------
 
-def feature_max_abs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.feature_max_abs(_current(spark, tables_dir))
+def feature_max_abs(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    return feat.feature_max_abs(_split(spark, tables_dir, split))
 
 
 def unpivot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.unpivot_features(_current(spark, tables_dir))
 
 
-def max_abs_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _current(spark, tables_dir)
-    return feat.max_abs_scale(docs).select("qid", "doc_id", "features")
+def max_abs_scale(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    docs = _split(spark, tables_dir, split)
+    return feat.max_abs_scale(docs, _scale(docs)).select("qid", "doc_id", "features")
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,8 +133,8 @@ def feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_quantiles(_current(spark, tables_dir))
 
 
-def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.feature_label_correlation(_current(spark, tables_dir))
+def feature_label_correlation(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    return feat.feature_label_correlation(_split(spark, tables_dir, split))
 
 
 def approx_feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +261,9 @@ def fuse_rankings(spark: SparkSession, tables_dir: str, lists: Sequence[str] = (
 
 # ----- listwise jobs -----------------------------------------------------------
 
-def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_job(spark: SparkSession, tables_dir: str, iterations: int = 10, step: float = 1e-4) -> DataFrame:
     return jobs.train_job(read_table(spark, tables_dir, "judged_lines"),
-                          scratch_path(spark, "train-job"))
+                          scratch_path(spark, "train-job"), iterations, step)
 
 
 def evaluate_job(spark: SparkSession, tables_dir: str, model: str = LISTWISE_MODEL) -> DataFrame:
@@ -264,31 +272,33 @@ def evaluate_job(spark: SparkSession, tables_dir: str, model: str = LISTWISE_MOD
                              scratch_path(spark, "evaluate-job"))
 
 
-def train_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_from_table(spark: SparkSession, tables_dir: str, iterations: int = 10, step: float = 1e-4) -> DataFrame:
     return jobs.train_from_table(read_table(spark, tables_dir, "judgments"),
-                                 scratch_path(spark, "train-from-table"))
+                                 scratch_path(spark, "train-from-table"), iterations, step)
 
 
-def train_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def train_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None, iterations: int = 10,
+                 step: float = 1e-4) -> DataFrame:
     """Train with progress kept in ``state_dir``; a later call with the same folder goes on from there."""
     return jobs.train_resume(read_table(spark, tables_dir, "judgments"),
-                             state_dir or scratch_path(spark, "train-state"))
+                             state_dir or scratch_path(spark, "train-state"), iterations, step)
 
 
 def evaluate_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.evaluate_from_table(read_table(spark, tables_dir, "judgments"),
-                                    _models(spark, tables_dir),
+                                    _all_models(spark, tables_dir),
                                     scratch_path(spark, "evaluate-from-table"))
 
 
 def evaluate_with_train_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.evaluate_with_train_scale(read_table(spark, tables_dir, "judgments"),
-                                          _models(spark, tables_dir),
+                                          _all_models(spark, tables_dir),
                                           scratch_path(spark, "evaluate-train-scale"))
 
 
-def step_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.step_size_sweep(read_table(spark, tables_dir, "judgments"))
+def step_size_sweep(spark: SparkSession, tables_dir: str, steps: Sequence[float] = (1e-6, 1e-5, 1e-4),
+                    iterations: int = 10) -> DataFrame:
+    return jobs.step_size_sweep(read_table(spark, tables_dir, "judgments"), steps, iterations)
 
 
 def listwise_vs_pointwise(spark: SparkSession, tables_dir: str, penalty: float = 1e-3) -> DataFrame:
@@ -310,13 +320,13 @@ def blend_models(spark: SparkSession, tables_dir: str, a: str = LISTWISE_MODEL,
                                     scratch_path(spark, "blend"))
 
 
-def _train_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(_split(spark, tables_dir, "train")
+def _train_docs(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
+    return materialize(_split(spark, tables_dir, split)
                        .select("qid", "doc_id", "label", "features"), "train-docs")
 
 
-def _train_run(spark: SparkSession, tables_dir: str, iterations: int = 10, step: float = 1e-4):
-    docs = _train_docs(spark, tables_dir)
+def _train_run(spark: SparkSession, tables_dir: str, split: str, iterations: int, step: float):
+    docs = _train_docs(spark, tables_dir, split)
     stats = feat.fit_max_abs(docs)
     layout = QueryLayout(docs, stats)
     try:
@@ -325,27 +335,30 @@ def _train_run(spark: SparkSession, tables_dir: str, iterations: int = 10, step:
         layout.release()
 
 
-def listwise_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _train_run(spark, tables_dir)
+def listwise_train(spark: SparkSession, tables_dir: str, split: str = "train", iterations: int = 10,
+                   step: float = 1e-4) -> DataFrame:
+    run = _train_run(spark, tables_dir, split, iterations, step)
     rows = [(t + 1, k, float(w) + 0.0) for t, ws in enumerate(run.weights) for k, w in enumerate(ws)]
     return spark.createDataFrame(rows, "iteration int, feature_idx int, weight double")
 
 
-def training_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = _train_run(spark, tables_dir)
+def training_loss_history(spark: SparkSession, tables_dir: str, split: str = "train", iterations: int = 10,
+                          step: float = 1e-4) -> DataFrame:
+    run = _train_run(spark, tables_dir, split, iterations, step)
     rows = [(t + 1, float(l), float(g)) for t, (l, g) in enumerate(zip(run.losses, run.grad_norms))]
     return spark.createDataFrame(rows, "iteration int, loss double, grad_norm double")
 
 
-def _listwise_layout(spark: SparkSession, tables_dir: str):
-    docs = _train_docs(spark, tables_dir)
+def _listwise_layout(spark: SparkSession, tables_dir: str, split: str, model: str):
+    docs = _train_docs(spark, tables_dir, split)
     stats = feat.fit_max_abs(docs)
-    weights = _models(spark, tables_dir, [LISTWISE_MODEL])[LISTWISE_MODEL]
+    weights = _models(spark, tables_dir, [model])[model]
     return QueryLayout(docs, stats), weights
 
 
-def listwise_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout, weights = _listwise_layout(spark, tables_dir)
+def listwise_loss(spark: SparkSession, tables_dir: str, split: str = "train",
+                  model: str = LISTWISE_MODEL) -> DataFrame:
+    layout, weights = _listwise_layout(spark, tables_dir, split, model)
     # The per-query table is small: write it so the layout can be released.
     path = scratch_path(spark, "listwise-loss")
     layout.per_query_loss(weights).write.mode("overwrite").parquet(path)
@@ -353,8 +366,9 @@ def listwise_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def listwise_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout, weights = _listwise_layout(spark, tables_dir)
+def listwise_gradient(spark: SparkSession, tables_dir: str, split: str = "train",
+                      model: str = LISTWISE_MODEL) -> DataFrame:
+    layout, weights = _listwise_layout(spark, tables_dir, split, model)
     try:
         _, grad = layout.loss_and_gradient(weights)
     finally:
@@ -376,7 +390,7 @@ def label_softmax(spark: SparkSession, tables_dir: str, split: str = "train") ->
 def score_softmax(spark: SparkSession, tables_dir: str, split: str = "train", model: str = LISTWISE_MODEL) -> DataFrame:
     docs = materialize(_split(spark, tables_dir, split), "softmax-docs")
     weights = _models(spark, tables_dir, [model])[model]
-    return softmax_scores(docs, weights, feat.fit_max_abs(docs))
+    return softmax_scores(docs, weights, _scale(docs))
 
 
 def rank_by_score(spark: SparkSession, tables_dir: str, split: str = "test", direction: str = "desc") -> DataFrame:
@@ -387,32 +401,32 @@ def ideal_ranking(spark: SparkSession, tables_dir: str, split: str = "test", dir
     return rank_ideal(_split(spark, tables_dir, split), direction)
 
 
-def top_k_per_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    scores = _scores(spark, tables_dir)[0]
+def top_k_per_query(spark: SparkSession, tables_dir: str, k: int = 5, split: str = "test") -> DataFrame:
+    scores = _scores(spark, tables_dir, split)[0]
     return top_k_per_group(scores, ["qid", "model"], direction_order("score", "desc"), k, "rank") \
         .select("qid", "model", F.col("rank").cast("int"), "doc_id", "score", "label")
 
 
-def pointwise_rank(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+def pointwise_rank(spark: SparkSession, tables_dir: str, split: str = "test",
+                   models: Sequence[str] = POINTWISE_MODELS) -> DataFrame:
     docs = _split(spark, tables_dir, split)
-    models = _models(spark, tables_dir, list(POINTWISE_MODELS))
-    return rank_pointwise(docs, models, feat.fit_max_abs(docs))
+    return rank_pointwise(docs, _models(spark, tables_dir, list(models)), _scale(docs))
 
 
 # ----- metrics -------------------------------------------------------------------
 
-def ndcg_per_query(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir, split)
-    return met.positional_ndcg(scores, docs)
+def ndcg_per_query(spark: SparkSession, tables_dir: str, split: str = "test", k: int = 5) -> DataFrame:
+    scores, docs = _scores(spark, tables_dir, split)
+    return met.positional_ndcg(scores, docs, k)
 
 
-def graded_ndcg(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir, split)
-    return met.graded_ndcg(scores, docs)
+def graded_ndcg(spark: SparkSession, tables_dir: str, split: str = "test", k: int = 5) -> DataFrame:
+    scores, docs = _scores(spark, tables_dir, split)
+    return met.graded_ndcg(scores, docs, k)
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir, split)
+    scores, docs = _scores(spark, tables_dir, split)
     result = met.model_comparison(met.positional_ndcg(scores, docs), met.graded_ndcg(scores, docs))
     path = scratch_path(spark, "model-comparison")
     result.write.mode("overwrite").parquet(path)
@@ -422,11 +436,11 @@ def model_comparison(spark: SparkSession, tables_dir: str, split: str = "test")
 def query_size_buckets(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Mean NDCG@5 of every saved model by query size, to see whether large queries drive the mean."""
     docs = materialize(_split(spark, tables_dir, split), f"{split}-docs")
-    return met.query_size_buckets(jobs.score_and_grade(docs, _models(spark, tables_dir), feat.fit_max_abs(docs)))
+    return met.query_size_buckets(jobs.score_and_grade(docs, _all_models(spark, tables_dir), _scale(docs)))
 
 
 def ndcg_curve(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, _ = _scores(spark, tables_dir, split)
+    scores, docs = _scores(spark, tables_dir, split)
     return met.ndcg_curve(met.graded_ndcg_at(scores, docs, range(1, 11)))
 
 
@@ -434,22 +448,22 @@ def single_feature_ndcg(spark: SparkSession, tables_dir: str, split: str = "test
     return met.single_feature_ndcg(materialize(_split(spark, tables_dir, split), "feature-docs"))
 
 
-def worst_queries(spark: SparkSession, tables_dir: str, split: str = "test", model: str = LISTWISE_MODEL, n: int = 20) -> DataFrame:
+def worst_queries(spark: SparkSession, tables_dir: str, split: str = "test", model: str = LISTWISE_MODEL,
+                  n: int = 20) -> DataFrame:
     docs = materialize(_split(spark, tables_dir, split), "worst-docs")
-    stats = feat.fit_max_abs(docs)
-    models = _models(spark, tables_dir, [model])
-    scores = score_linear(docs, models, stats, keep=["label"])
+    scores = score_linear(docs, _models(spark, tables_dir, [model]), _scale(docs), keep=["label"])
     return met.worst_queries(met.graded_ndcg(scores, docs), n)
 
 
-def model_overlap_at_k(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, names = _scores(spark, tables_dir, split)
-    return met.model_overlap_at_k(scores, docs, names)
+def model_overlap_at_k(spark: SparkSession, tables_dir: str, split: str = "test", k: int = 5) -> DataFrame:
+    scores, docs = _scores(spark, tables_dir, split)
+    names = [r["model"] for r in _all_models(spark, tables_dir).select("model").distinct().collect()]
+    return met.model_overlap_at_k(scores, docs, names, k)
 
 
 def query_wins(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    scores, docs, names = _scores(spark, tables_dir, split)
-    return met.query_wins(met.graded_ndcg(scores, docs), names)
+    scores, docs = _scores(spark, tables_dir, split)
+    return met.query_wins(met.graded_ndcg(scores, docs))
 
 
 # ----- pointwise -----------------------------------------------------------------
@@ -470,9 +484,9 @@ def pointwise_train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pointwise_fit(spark, tables_dir, fit_logistic, "lr")
 
 
-def pointwise_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pointwise_job(spark: SparkSession, tables_dir: str, models: Sequence[str] = POINTWISE_MODELS) -> DataFrame:
     return jobs.pointwise_job(read_table(spark, tables_dir, "candidate_lines"),
-                              _models(spark, tables_dir, list(POINTWISE_MODELS)),
+                              _models(spark, tables_dir, list(models)),
                               scratch_path(spark, "pointwise-job"))
 
 
@@ -503,8 +517,11 @@ def pointwise_evaluate_graded(spark: SparkSession, tables_dir: str) -> DataFrame
 # ----- streaming -----------------------------------------------------------------
 
 def _stream_source(tables_dir: str) -> tuple[str, None]:
-    """The judgments table as a stream source, be it one file or a folder of files."""
-    return f"{tables_dir.rstrip('/')}/judgments.parquet*", None
+    """The judgments table as a stream source, be it one file or a folder of files.
+
+    A stream source must be a folder or a pattern; this pattern matches just the one name.
+    """
+    return f"{tables_dir.rstrip('/')}/judgments.parque[t]", None
 
 
 def judgments_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,10 +543,10 @@ def stream_feature_max_abs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/stats")
 
 
-def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, tables_dir: str, model: str = LISTWISE_MODEL) -> DataFrame:
     base = scratch_path(spark, "stream-scoring")
-    stats = feat.fit_max_abs(_split(spark, tables_dir, "train"))
-    weights = _models(spark, tables_dir, [LISTWISE_MODEL])[LISTWISE_MODEL]
+    stats = _scale(_split(spark, tables_dir, "train"))
+    weights = _models(spark, tables_dir, [model])[model]
     stream.score_stream(spark, *_stream_source(tables_dir), f"{base}/scores", f"{base}/checkpoint",
                         weights, stats)
     return spark.read.parquet(f"{base}/scores")

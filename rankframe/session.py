@@ -84,16 +84,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Jobs that pass over the same derived rows several times (fit a scale,
     then score, then rank) read the written table instead of recomputing its
     plan; the write also cuts the lineage, so a lost executor re-reads the
-    table rather than recomputing it.
+    table rather than recomputing it. ``compression`` names a Parquet codec other than the session's.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.scratch = path
     return table

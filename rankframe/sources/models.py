@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _NAME_PATTERN = r"(?:^|/)models/(.+?)/part-"
-_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def model_load(model_files: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def collect_models(weights: DataFrame, names: Sequence[str] | None = None,
                    width: int | None = None) -> dict[str, list[float]]:
     """Bring model weights to the driver as lists, bias first, by model name.
 
-    There is one weight per feature and model, however many documents are scored. With ``width`` every model must have exactly that many weights.
+    There is one weight per feature and model, so this is for a few models; ``linear_score`` takes the table itself
+    for any number. With ``width`` every model must have exactly that many weights.
     """
     if names is not None:
         weights = weights.where(F.col("model").isin(*names))
