@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rankframe.llm.arrays import per_chunk
-from rankframe.llm.packing import random_draw, token_ids
+from rankframe.llm.packing import random_draw, stored_sequences
 from rankframe.llm.tokens import ENCODE_BYTES, encoder
-from rankframe.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces of one partition, about.
-PARTITION_PIECES = 20_000
+PARTITION_PIECES = 10_000
 #: Times that documents are dealt out at most.
 DEALS = 4
 #: Rounding functions that the bound tries.
@@ -30,8 +29,8 @@ ROUNDINGS = 40
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, tokens binary"
 PLACE_FIELDS = ["doc_id", "piece", "start", "length", "offset"]
-SEQUENCE_SCHEMA = ("sequence_id long, ids array<int>, pieces array<struct<doc_id: long, piece: int, start: long, "
-                   "length: long, offset: long>>")
+SEQUENCE_SCHEMA = ("sequence_id long, tokens binary, id_bytes int, pieces array<struct<doc_id: long, piece: int, "
+                   "start: long, length: long, offset: long>>")
 
 
 def whole_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -109,59 +108,58 @@ def least_bins(counts: np.ndarray, capacity: int) -> int:
 
 
 def _verdicts(pieces: DataFrame, capacity: int) -> DataFrame:
-    """For each ``partition`` the sequences that best-fit decreasing makes, and their lower bound.
+    """For each ``partition`` its pieces, the sequences that best-fit decreasing makes, and their lower bound.
 
     Only the number of pieces of each length is gathered for a partition, so at most ``capacity`` numbers.
     """
     def judge(batches):
         for batch in batches:
-            bins, bounds = [], []
+            rows = []
             for lengths in batch.column(1).to_pylist():
                 counts = np.zeros(capacity + 1, np.int64)
                 for x in lengths:
                     counts[x["length"]] = x["n"]
-                bins.append(max(best_fit(np.repeat(np.arange(capacity + 1), counts)[::-1].tolist(), capacity)) + 1)
-                bounds.append(least_bins(counts, capacity))
-            yield pa.record_batch([batch.column(0), pa.array(bins, pa.int64()), pa.array(bounds, pa.int64())],
-                                  names=["partition", "bins", "bound"])
+                sizes = np.repeat(np.arange(capacity + 1), counts)[::-1].tolist()
+                rows.append((len(sizes), max(best_fit(sizes, capacity)) + 1, least_bins(counts, capacity)))
+            columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
+            yield pa.record_batch([batch.column(0), *columns], names=["partition", "pieces", "bins", "bound"])
     return (pieces.groupBy("partition", "length").agg(F.count("*").alias("n")).groupBy("partition")
             .agg(F.collect_list(F.struct("length", "n")).alias("lengths"))
-            .mapInArrow(judge, "partition long, bins long, bound long"))
+            .mapInArrow(judge, "partition long, pieces long, bins long, bound long"))
 
 
 def deal_out(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
              partition_pieces: int = PARTITION_PIECES, deals: int = DEALS) -> DataFrame:
     """Add ``partition`` to ``pieces`` (``length``, ``draw``, any others): where each is packed in the end.
 
-    ``rows`` is the number of pieces. The verdicts that are joined to the pieces have one row for about
-    ``partition_pieces`` of them.
+    ``rows`` is the number of pieces. The verdicts on the partitions come to the driver, one small row for about
+    ``partition_pieces`` pieces, and go back as one byte for each, so that a piece finds its partition by itself.
     """
-    dealt = pieces.withColumn("partition", F.lit(None).cast("long"))
-    number, unsettled = F.lit(0).cast("long"), None
+    settled, last, unsettled = F.lit(None).cast("long"), F.lit(0).cast("long"), None
     for deal in range(deals):
         groups = max(1, -(-rows // partition_pieces))
-        anew = F.lit(deal << 36) + F.pmod(F.xxhash64("draw", F.lit(deal)), F.lit(groups))
-        left = dealt.where("partition is null").select("length", anew.alias("partition"))
-        verdicts = materialize(_verdicts(left, capacity), "verdicts")
-        total = verdicts.agg(F.sum("bins"), F.sum(F.when(F.col("bins") > F.col("bound"), F.col("bins")))).first()
-        if unsettled is not None and (total[0] or 0) >= unsettled:
+        drawn = F.pmod(F.xxhash64("draw", F.lit(deal)), F.lit(groups))
+        left = pieces.select("length", settled.alias("settled"), drawn.alias("partition")).where("settled is null")
+        verdicts = _verdicts(left, capacity).toPandas()
+        if unsettled is not None and verdicts.bins.sum() >= unsettled:
             break  # nothing gained, so the deal before stands
-        number, unsettled = anew, total[1]
-        settled = verdicts.where("bins = bound").select(F.col("partition").alias("settled"))
-        dealt = (dealt.withColumn("anew", anew).join(settled, F.col("anew") == F.col("settled"), "left")
-                 .withColumn("partition", F.coalesce("partition", "settled")).drop("anew", "settled"))
-        if not unsettled:
+        met = np.zeros(groups, np.uint8)
+        met[verdicts.partition[verdicts.bins == verdicts.bound]] = 1
+        last = F.lit(deal << 36) + drawn
+        is_met = F.substring(F.lit(met.tobytes()), drawn.cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
+        settled = F.coalesce(settled, F.when(is_met, last))
+        open_ones = verdicts[verdicts.bins > verdicts.bound]
+        rows, unsettled = int(open_ones.pieces.sum()), open_ones.bins.sum()
+        if not rows:
             break
-        rows = dealt.where("partition is null").count()
-    return dealt.withColumn("partition", F.coalesce("partition", number))
+    return pieces.withColumn("partition", F.coalesce(settled, last))
 
 
 def pack_whole(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
                partition_pieces: int = PARTITION_PIECES, deals: int = DEALS) -> DataFrame:
     """The packed sequences of ``pieces`` as :func:`whole_documents` gives them, one row for each.
 
-    ``ids`` holds a sequence's token ids; ``pieces`` tells which piece of which document stands where, from
-    offset 0 without gaps. ``pieces`` must be a stored table, so that its draws stay. Equal pieces may change
+    See :func:`~rankframe.llm.packing.stored_sequences`; they are not padded. ``pieces`` must be a stored table, so that its draws stay. Equal pieces may change
     places between runs; an empty table gives an empty table.
     """
     def fill(key: tuple, group: pa.Table) -> pa.Table:
@@ -170,15 +168,10 @@ def pack_whole(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
         order = np.argsort(bins, kind="stable")
         group, bins = group.take(pa.array(order)), bins[order]
         lengths = group["length"].to_numpy()
-        before = np.append(0, np.cumsum(lengths))
-        first = np.flatnonzero(np.diff(bins, prepend=-1))
-        edges = np.append(first, len(bins)).astype(np.int32)
-        ids = token_ids(group["tokens"].to_pylist(), int(before[-1])).astype(np.int32)
-        offset = pa.array(before[:-1] - np.repeat(before[first], np.diff(edges)))
-        fields = [*(group[c].combine_chunks() for c in PLACE_FIELDS[:-1]), offset]
-        return pa.table({
-            "sequence_id": pa.array((key[0].as_py() << 24) + bins[first]),
-            "ids": pa.ListArray.from_arrays(pa.array(before[edges].astype(np.int32)), pa.array(ids)),
-            "pieces": pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(fields, PLACE_FIELDS))})
+        before = np.cumsum(lengths) - lengths
+        offset = before - before[np.searchsorted(bins, bins)]
+        placed = (group.append_column("sequence_id", pa.array((key[0].as_py() << 24) + bins))
+                  .append_column("offset", pa.array(offset)))
+        return stored_sequences(placed, PLACE_FIELDS)
     dealt = deal_out(pieces, rows, capacity, partition_pieces, deals)
     return dealt.groupBy("partition").applyInArrow(fill, SEQUENCE_SCHEMA)
