@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, functions as F
 
 from rankframe.llm.arrays import per_chunk
@@ -26,7 +25,7 @@ GROUP_PIECES = 20_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
 PLACE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
-SEQUENCE_SCHEMA = ("sequence_id long, ids array<int>, pieces array<struct<"
+SEQUENCE_SCHEMA = ("sequence_id long, tokens binary, id_bytes int, pieces array<struct<"
                    + ", ".join(f"{c}: long" for c in PLACE_FIELDS) + ">>")
 
 
@@ -40,7 +39,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
     """Encode ``docs`` (``doc_id``, ``text``) and cut each document into pieces of up to ``capacity`` ids.
 
     ``tokens`` holds a piece's ids as little-endian unsigned integers, of two bytes where the vocabulary allows
-    it, else of four (see :func:`token_ids`); ``start`` counts its document's ids before it. A null or empty
+    it, else of four (see :func:`piece_ids`); ``start`` counts its document's ids before it. A null or empty
     text is a document of the end id alone. Rows are treated one by one, so repeated rows and null ids keep
     their own pieces. ``draw`` is a random number for each piece, by which :func:`pack` deals out even pieces
     that are all alike.
@@ -65,10 +64,38 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE
         per_chunk(cut, most=ENCODE_BYTES), PIECE_SCHEMA).withColumn("draw", random_draw())
 
 
-def token_ids(tokens: list[bytes], total: int) -> np.ndarray:
+def piece_ids(tokens: pa.ChunkedArray, total: int) -> np.ndarray:
     """The ids of pieces as :func:`cut_documents` stores them, ``total`` in number, one piece after another."""
-    data = b"".join(tokens)
-    return np.frombuffer(data, f"<u{len(data) // max(total, 1) or 4}")
+    tokens = tokens.combine_chunks()
+    edges = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:tokens.offset + len(tokens) + 1]
+    data = np.frombuffer(tokens.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+    return data.view(f"<u{len(data) // total}")
+
+
+def stored_sequences(placed: pa.Table, fields: list[str], pad_to: int = 0, pad_id: int = END_ID) -> pa.Table:
+    """One row for each sequence of ``placed``, whose pieces follow one another with ``sequence_id`` and ``offset``.
+
+    ``tokens`` holds the sequence's ids as little-endian unsigned integers of ``id_bytes`` bytes each, and
+    ``pieces`` the given fields of its pieces. With ``pad_to``, a sequence is filled up to that length with
+    ``pad_id``, unless its length is a power of two.
+    """
+    lengths = placed["length"].to_numpy()
+    first = np.flatnonzero(placed["offset"].to_numpy() == 0)
+    edges = np.append(first, placed.num_rows)
+    ends = np.append(0, np.cumsum(lengths))[edges]
+    sizes = np.diff(ends)
+    ids = piece_ids(placed["tokens"], int(ends[-1]))
+    padding = np.where(sizes & (sizes - 1), np.maximum(pad_to - sizes, 0), 0)
+    if padding.any():
+        ids = np.insert(ids, np.repeat(ends[1:], padding), pad_id)
+    byte_edges = np.append(0, np.cumsum(sizes + padding)) * ids.itemsize
+    columns = [placed[c].combine_chunks() for c in fields]
+    return pa.table({
+        "sequence_id": placed["sequence_id"].take(pa.array(first)),
+        "tokens": pa.BinaryArray.from_buffers(
+            pa.binary(), len(first), [None, pa.py_buffer(byte_edges.astype(np.int32)), pa.py_buffer(ids)]),
+        "id_bytes": pa.array(np.full(len(first), ids.itemsize, np.int32)),
+        "pieces": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.StructArray.from_arrays(columns, fields))})
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[int]:
@@ -128,21 +155,9 @@ def pack(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
 
 def pack_sequences(pieces: DataFrame, rows: int, capacity: int = SEQUENCE_TOKENS,
                    group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """The packed sequences of ``pieces`` as :func:`cut_documents` gives them, one row for each.
-
-    ``ids`` holds a sequence's token ids; ``pieces`` tells which part of which document stands where.
-    """
+    """The packed sequences of ``pieces`` as :func:`cut_documents` gives them, padded; see :func:`stored_sequences`."""
     def join(key: tuple, group: pa.Table) -> pa.Table:
-        placed = _placed(group, key[0].as_py(), capacity)
-        ids = token_ids(placed["tokens"].to_pylist(), pc.sum(placed["length"]).as_py()).astype(np.int32)
-        first = np.flatnonzero(placed["offset"].to_numpy() == 0)
-        edges = np.append(first, placed.num_rows).astype(np.int32)
-        starts = np.append(0, np.cumsum(placed["length"].to_numpy()))[edges].astype(np.int32)
-        fields = [placed[c].combine_chunks() for c in PLACE_FIELDS]
-        return pa.table({
-            "sequence_id": placed["sequence_id"].take(pa.array(first)),
-            "ids": pa.ListArray.from_arrays(pa.array(starts), pa.array(ids)),
-            "pieces": pa.ListArray.from_arrays(pa.array(edges), pa.StructArray.from_arrays(fields, PLACE_FIELDS))})
+        return stored_sequences(_placed(group, key[0].as_py(), capacity), PLACE_FIELDS, pad_to=capacity)
     return _dealt(pieces, rows, group_pieces).applyInArrow(join, SEQUENCE_SCHEMA)
 
 
@@ -153,20 +168,24 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, held = batch.column("ids"), batch.column("pieces")
-            ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+            held = batch.column("pieces")
             sequence = np.repeat(np.arange(batch.num_rows), held.value_lengths().to_numpy())
             fields = dict(zip(names, held.flatten().flatten()))
-            at = (lists.offsets.to_numpy() - lists.offsets[0].as_py())[sequence] + fields["offset"].to_numpy()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip(at, at + fields["length"].to_numpy())]
+            tokens, width = batch.column("tokens"), batch.column("id_bytes").to_numpy()[sequence]
+            data = memoryview(tokens.buffers()[2] or b"")
+            first = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset:][sequence]
+            start = first + fields["offset"].to_numpy() * width
+            end = start + fields["length"].to_numpy() * width
+            sums = [zlib.crc32(np.frombuffer(data[a:b], f"<u{w}").astype("<u4"))
+                    for a, b, w in zip(start.tolist(), end.tolist(), width.tolist())]
             fields |= {"ids_crc32": pa.array(sums, pa.int64()),
                        "sequence_id": batch.column("sequence_id").take(pa.array(sequence))}
             yield pa.record_batch(fields)
-    return sequences.select("sequence_id", "ids", "pieces").mapInArrow(
+    return sequences.select("sequence_id", "tokens", "id_bytes", "pieces").mapInArrow(
         read, schema.add("ids_crc32", "long").add("sequence_id", "long"))
 
 
 def pack_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """The training sequences of ``docs`` (``doc_id``, ``text``); see :func:`pack_sequences`."""
-    pieces = materialize(cut_documents(docs, tokenizer_path), "pieces")
+    pieces = materialize(cut_documents(docs, tokenizer_path), "pieces", "zstd")
     return pack_sequences(pieces, pieces.count())

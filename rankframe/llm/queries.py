@@ -13,14 +13,14 @@ from rankframe.session import materialize, read_table, scratch_path
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into training sequences of 1024 ids: one row for each piece, read back from them."""
     sequences = packing.pack_table(read_table(spark, tables_dir, "documents"), tokenizer_file())
-    return packing.packed_pieces(materialize(sequences, "sequences"))
+    return packing.packed_pieces(materialize(sequences, "sequences", "zstd"))
 
 
 def pack_whole_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed, whole if it fits, into as few sequences of 2048 ids as can be: one row for each piece."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = materialize(best_fit.whole_documents(docs, tokenizer_file()), "pieces")
-    return packing.packed_pieces(materialize(best_fit.pack_whole(pieces, pieces.count()), "sequences"))
+    pieces = materialize(best_fit.whole_documents(docs, tokenizer_file()), "pieces", "zstd")
+    return packing.packed_pieces(materialize(best_fit.pack_whole(pieces, pieces.count()), "sequences", "zstd"))
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:

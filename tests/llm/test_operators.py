@@ -89,7 +89,7 @@ def test_packing_holds_every_token_once(docs, rows, nothing):
     packed = packing.pack(pieces, pieces.count(), capacity=128, group_pieces=50).toPandas()
     for doc_id, t in {(r[0], r[1]) for r in rows if r[0] not in (None, 12)}:
         mine = packed[packed.doc_id == doc_id].sort_values("start")
-        found = packing.token_ids([bytes(x) for x in mine.tokens], mine.length.sum()).tolist()
+        found = packing.piece_ids(pa.chunked_array([pa.array(map(bytes, mine.tokens))]), mine.length.sum()).tolist()
         assert found == _ids(t, 0) and set(mine.doc_tokens) == {len(found)}
     filled = packed.sort_values(["sequence_id", "offset"]).groupby("sequence_id").length
     assert (filled.cumsum() - packed.length == packed.offset).all() and filled.sum().max() <= 128
@@ -107,9 +107,11 @@ def test_packed_sequences_hold_the_ids(docs, rows):
     sequences = packing.pack_table(docs, tokenizer_file()).collect()
     found = Counter()
     for s in sequences:
-        assert len(s["ids"]) == sum(p["length"] for p in s["pieces"]) <= packing.SEQUENCE_TOKENS
+        ids = np.frombuffer(s["tokens"], f"<u{s['id_bytes']}")
+        held = sum(p["length"] for p in s["pieces"])
+        assert len(ids) == (held if held.bit_count() == 1 else packing.SEQUENCE_TOKENS) and not ids[held:].any()
         for p in s["pieces"]:
-            found[p["doc_id"], p["start"], _crc(s["ids"][p["offset"]:p["offset"] + p["length"]])] += 1
+            found[p["doc_id"], p["start"], _crc(ids[p["offset"]:p["offset"] + p["length"]])] += 1
     want = Counter()
     for doc_id, t, *_ in rows:
         ids = _ids(t, 0)

@@ -1,4 +1,5 @@
 """The corpus stages on made-up rows with nulls, copies and clashing column names."""
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,7 +39,8 @@ def test_every_stage_acts_on_what_the_one_before_left(spark, tables):
     tokenizer, packed = Tokenizer.from_file(tokenizer_file()), {}
     for sequence in corpus_pipeline.run(spark, tables).collect():
         for piece in sequence["pieces"]:
-            ids = sequence["ids"][piece["offset"]:piece["offset"] + piece["length"]]
+            ids = np.frombuffer(sequence["tokens"], f"<u{sequence['id_bytes']}")
+            ids = ids[piece["offset"]:piece["offset"] + piece["length"]].tolist()
             packed[piece["doc_id"]] = tokenizer.decode(ids[:-1])
     assert packed == texts and len(packed) == 4
 
