@@ -4,14 +4,16 @@ Jaccard distance is a metric, and so is the distance between profiles, which cou
 hash class: it never exceeds the number of shingles in which two sets differ. The join uses both:
 
 * Equal shingle sets have distance 0 and are joined first, as one class.
-* Pivots open regions. Two sets within the radius share a shingle among the rarest few of each, so the
-  sets that hold one such shingle form a region, and the smallest set code among them is its pivot.
+* Pivots open regions. Two sets within the radius share a shingle among the rarest few of each. Of the sets that
+  hold one such shingle the smallest set code is the pivot, and a pivot's region has the sets of all its shingles,
+  so that any two similar sets meet in one.
   Distances are computed from each set to its pivots only, not between all members: first between the
   profiles, then, where those allow a link, between the sets themselves.
 * Members within the radius of the pivot are linked through it. Where others remain, the region's members
   are compared in a second round, each only with those whose distance to the pivot is so similar that the
-  triangle inequality allows a link, and only if nothing links the two yet. A region too large for one
-  task is divided, and its sets are copied, so that every two parts still meet.
+  triangle inequality allows a link, and only if nothing links the two yet. A comparison that links two sets
+  spares those between what they belong to. A region too large for one task is divided, and its sets are
+  copied, so that every two parts still meet.
 
 That finds the groups. Two similar sets are always in one group, so all links are found by comparing the
 sets within each group, again in parts that meet two at a time.
@@ -168,36 +170,68 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
     return found
 
 
-def _close_pairs(regions: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a region that may be similar though its pivot does not link them.
+def _region_links(docs: DataFrame, classes: DataFrame, regions: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between similar sets of a region that nothing links yet, as few as join what belongs together.
 
-    ``regions`` has ``shingle``, ``parts``, ``set``, ``n_shingles``, ``apart`` (from the pivot), ``root``
+    ``regions`` has ``pivot``, ``parts``, ``set``, ``n_shingles``, ``apart`` (from the pivot), ``root``
     and ``profile``. Each two of a region's parts make one group, so no group exceeds two parts.
     """
     cells = (regions.withColumn("part", F.pmod(F.xxhash64("set"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
 
+    def near(i: int, sizes: np.ndarray, apart: np.ndarray, group: np.ndarray, profile: np.ndarray) -> np.ndarray:
+        """The sets after ``i`` in another group that the distances to the pivot and the profiles allow to be similar."""
+        end = np.searchsorted(apart[i + 1:], apart[i] + (100 - percent) * (sizes[i] + sizes.max()) / (100 + percent), "right")
+        found = np.arange(i + 1, i + 1 + end)
+        found = found[group[found] != group[i]]
+        most = (100 - percent) * (sizes[i] + sizes[found])
+        found = found[(apart[found] - apart[i]) * (100 + percent) <= most]
+        most = (100 - percent) * (sizes[i] + sizes[found])
+        return found[_apart(profile[found], profile[i]) * (100 + percent) <= most]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the sets of a cell that have a possible partner there."""
+        for table in _groups(batches):
+            measures = [table.column(c).to_numpy() for c in ("n_shingles", "apart", "root")]
+            profile, partner = _profiles(table.column("profile")), np.zeros(table.num_rows, bool)
+            for i in range(table.num_rows - 1):
+                found = near(i, *measures, profile)
+                partner[found] = True
+                partner[i] |= len(found) > 0
+            yield from table.filter(pa.array(partner)).to_batches()
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
-            size, apart, root, code = (table.column(c).to_numpy() for c in ("n_shingles", "apart", "root", "set"))
+            sizes, apart, root, code = (table.column(c).to_numpy() for c in ("n_shingles", "apart", "root", "set"))
             profile = _profiles(table.column("profile"))
-            a, b = [], []
+            codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint64)
+            distinct, ids = np.unique(codes, return_inverse=True)
+            first = np.append(0, np.cumsum(sizes))
+            held = np.zeros(len(distinct), np.int32)
+            group, links = np.unique(root, return_inverse=True)[1], []
             for i in range(len(code) - 1):
-                near = np.arange(i + 1, len(code))
-                most = (100 - percent) * (size[i] + size[near])
-                near = near[(root[near] != root[i]) & ((apart[near] - apart[i]) * (100 + percent) <= most)]
-                most = (100 - percent) * (size[i] + size[near])
-                near = near[_apart(profile[near], profile[i]) * (100 + percent) <= most]
-                a.append(np.full(len(near), code[i]))
-                b.append(code[near])
-            if a and any(map(len, a)):
-                yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
-    columns = ["shingle", "low", "high", "set", "n_shingles", "apart", "root", "profile"]
-    return (cells.select(columns).repartition("shingle", "low", "high")
-            .sortWithinPartitions("shingle", "low", "high", "apart")
-            .mapInArrow(compare, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                held[ids[first[i]:first[i + 1]]] = 1
+                for j in near(i, sizes, apart, group, profile):
+                    if group[j] != group[i]:
+                        shared = int(held[ids[first[j]:first[j + 1]]].sum())
+                        if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                            group[group == group[j]] = group[i]
+                            links.append((code[i], code[j]))
+                held[ids[first[i]:first[i + 1]]] = 0
+            if links:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high", "apart")
+    cells = cells.select("pivot", "low", "high", "set", "n_shingles", "apart", "root", "profile")
+    chosen = materialize(dealt(cells).mapInArrow(choose, cells.schema), "partners")
+    sets = materialize(_stored_sets(docs, classes, chosen.select(F.col("set").alias("a"), F.col("set").alias("b")), size),
+                       "sets")
+    found = materialize(dealt(chosen.join(sets, "set").select(*cells.columns, "codes"))
+                        .mapInArrow(compare, "a long, b long").distinct(), "links")
+    discard(chosen, sets)
+    return found
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -299,14 +333,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
 
     root = F.coalesce("root", "set")
     apart = stars.select(F.col("a").alias("pivot"), F.col("b").alias("set"), "apart")
-    placed = regions.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root)
-    unsettled = (placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
-                 .where("r < s").select("shingle", F.ceil(F.col("n") / REGION_PART).cast("int").alias("parts")))
-    unsettled = (placed.join(unsettled, "shingle").join(apart, ["pivot", "set"])
-                 .join(classes.select("set", "n_shingles", "profile"), "set"))
-    close = materialize(_close_pairs(unsettled, percent), "pairs")
+    sizes = classes.select("set", "n_shingles", "profile")
+    placed = (regions.select("pivot", "set").distinct().join(roots.withColumnRenamed("node", "set"), "set", "left")
+              .withColumn("root", root).join(sizes, "set").join(apart, ["pivot", "set"]))
+    parts = F.greatest(F.count("*") / REGION_PART, F.sum("n_shingles") / GROUP_PART_SHINGLES)
+    unsettled = (placed.groupBy("pivot").agg(F.ceil(parts).cast("int").alias("parts"), F.min("root").alias("r"),
+                                             F.max("root").alias("s")).where("r < s").select("pivot", "parts"))
+    unsettled = materialize(placed.join(unsettled, "pivot"), "unsettled")
+    close = _region_links(docs, classes, unsettled, size, percent)
     if not close.isEmpty():
-        roots = connected_components(links.unionByName(_similar(docs, classes, close, size, percent)))
+        roots = connected_components(links.unionByName(close))
 
     rooted = members.drop("rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
     rooted = rooted.withColumn("root", root)
