@@ -92,7 +92,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
 
     def prefix(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        codes, first = shingle_sets(chunk.column(1), size)
+        codes, first = shingle_sets(chunk.column("text"), size)
         counts = np.diff(first)
         row = np.repeat(np.arange(len(counts)), counts)
         common = frequencies.value[(codes % np.uint64(FREQUENCY_CLASSES)).astype(np.int64)]
@@ -104,10 +104,11 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         profile = np.bincount(row * PROFILE_CLASSES + (codes >> np.uint64(56)).astype(np.int64),
                               minlength=len(counts) * PROFILE_CLASSES).astype(np.uint8)
         profiles = [x.tobytes() for x in profile.reshape(-1, PROFILE_CLASSES)]
-        return pa.record_batch([chunk.column(0), pa.array(counts), pa.array(set_codes(codes, first).view(np.int64)),
-                                rare, pa.array(profiles, pa.binary())],
-                               names=["doc_id", "n_shingles", "set", "rare", "profile"])
-    return docs.mapInArrow(per_chunk(prefix), "doc_id long, n_shingles long, set long, rare array<long>, profile binary")
+        return pa.record_batch([chunk.column("doc_id"), chunk.column("key"), pa.array(counts),
+                                pa.array(set_codes(codes, first).view(np.int64)), rare, pa.array(profiles, pa.binary())],
+                               names=["doc_id", "key", "n_shingles", "set", "rare", "profile"])
+    return docs.mapInArrow(per_chunk(prefix), "doc_id long, key long, n_shingles long, set long, rare array<long>, "
+                                              "profile binary")
 
 
 def _profiles(column: pa.Array) -> np.ndarray:
@@ -134,9 +135,9 @@ def _pivot_distances(stars: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _stored_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The shingle codes of each set in ``pairs``, read from its first document."""
+    """The shingle codes of each set in ``pairs``, read from one of its documents."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sources = classes.select("set", "doc_id").join(wanted, "set")
+    sources = classes.select("set", "key").join(wanted, "set")
 
     def read(chunk: pa.RecordBatch) -> pa.RecordBatch:
         codes, first = shingle_sets(chunk.column("text"), size)
@@ -144,7 +145,7 @@ def _stored_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: in
         same = set_codes(codes, first).view(np.int64) == chunk.column("set").to_numpy()
         return pa.record_batch([chunk.column("set"), pa.array(values, pa.binary())],
                                names=["set", "codes"]).filter(pa.array(same))
-    return (docs.join(sources, "doc_id").select("set", "text")
+    return (docs.join(sources, "key").select("set", "text")
             .mapInArrow(per_chunk(read), "set long, codes binary").dropDuplicates(["set"]))
 
 
@@ -315,6 +316,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
     ``count_links`` adds ``n_links``, the number of other rows that link to a document directly.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # finds a set's text again
     members = materialize(_prefixes(docs, size, percent), "prefixes")
     rare = members.select(F.explode("rare").alias("shingle"), "set")
     pivots = (rare.groupBy("shingle").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
@@ -322,7 +324,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
     regions = materialize(rare.join(pivots, "shingle").where("pivot <> set").distinct(), "regions")
     held = regions.select(F.explode(F.array("pivot", "set")).alias("set")).distinct()
     classes = materialize(members.join(held, "set").groupBy("set").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+        F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"),
         F.first("profile").alias("profile")), "classes")
 
     stars = regions.select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
@@ -344,7 +346,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
     if not close.isEmpty():
         roots = connected_components(links.unionByName(close))
 
-    rooted = members.drop("rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    rooted = members.drop("key", "rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
     rooted = rooted.withColumn("root", root)
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     result = ["doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))

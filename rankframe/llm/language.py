@@ -87,8 +87,8 @@ def text_shares(rows: DataFrame, model: LetterModel) -> DataFrame:
 
     def score(chunk: pa.RecordBatch) -> pa.RecordBatch:
         codes, offsets = _trigrams(chunk.column("text"))
-        scores = np.stack([np.append(0.0, np.cumsum(w[codes], dtype=np.float64)) for w in shared.value])
-        scores = np.diff(scores[:, offsets], axis=1) * TEXT_WEIGHT
+        sums = (np.append(0.0, np.cumsum(w[codes], dtype=np.float64))[offsets] for w in shared.value)
+        scores = np.diff(np.stack(list(sums)), axis=1) * TEXT_WEIGHT
         shares = np.exp(scores - scores.max(axis=0))
         # No text is proof: a little stays for every language, so that other evidence can speak.
         shares = 0.999 * shares / shares.sum(axis=0) + 0.001 / len(shares)
@@ -152,10 +152,14 @@ def identify(rows: DataFrame, model: LetterModel) -> DataFrame:
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``text``, ``declared`` and ``host`` of web pages (``page_id``, ``url``, ``html``)."""
-    hidden = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>"
+    """``page_id``, ``text``, ``declared`` and ``host`` of web pages (``page_id``, ``url``, ``html``).
+
+    As in browsers, a comment, script, style sheet or tag that is never closed hides the rest of the page,
+    and a ``<`` before anything but a letter, ``/``, ``!`` or ``?`` is text.
+    """
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[a-z/!?][^>]*(?:>|\z)"
     host = F.regexp_extract("url", r"^[^:/?#]*://([^/?#:]*)", 1)
-    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)""", 1)
+    declared = F.regexp_extract(F.regexp_extract("html", r"(?i)<html\b[^>]*", 0), r"""(?i)\slang\s*=\s*["']?([\w-]+)""", 1)
     blank = lambda c: F.when(c != "", c)
     return pages.select("page_id", F.regexp_replace("html", hidden, " ").alias("text"),
                         blank(declared).alias("declared"), blank(host).alias("host"))

@@ -8,6 +8,7 @@ licence text is not reported again as its single sentences.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import defaultdict
 
@@ -17,9 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from rankframe.llm.arrays import LETTER_WORD, byte_set, per_chunk, window_codes, words_of
 
-#: Stands once within a sentence for a name of up to ``NAME_WORDS`` words.
+#: Stands once within a sentence for a name of any length, which may not span an empty line.
 NAME = "{name}"
-NAME_WORDS = 30
 
 #: Known sentences by identifier.
 SENTENCES = {
@@ -148,11 +148,13 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules=
                         tails.append((int(at), i))
                     elif not part and border[at]:
                         heads[i].append((int(at), int(at) + length))
+        breaks = np.array([x.start() for x in re.finditer(rb"\n[ \t\r]*(?=\n)", words.data)] if tails else [], np.int64)
         for at, i in tails:  # the name stands between the end of the nearest head and the tail
             before = bisect_left(heads[i], at, key=lambda head: head[1]) - 1
             if before >= 0:
                 start, end = heads[i][before]
-                if at - end <= NAME_WORDS and words.row_of(start) == words.row_of(at):
+                split = np.diff(np.searchsorted(breaks, [words.end[end - 1], words.start[at]]))[0] > 0
+                if not split and words.row_of(start) == words.row_of(at):
                     hits.append((start, i))
         found = [[] for _ in range(chunk.num_rows)]
         for at, i in sorted(hits):

@@ -94,7 +94,6 @@ def host_failures(measured: DataFrame, host: str = "source") -> DataFrame:
     spread = mean * (1 - mean)
     between = (total["variance"] or 0.0) - spread * (total["few"] or 0.0)
     weight = spread / between - 1 if between > 0 else total["size"] or 1.0
-    weight = min(max(weight, 1.0), total["size"] or 1.0)
     return hosts.withColumn("failure_rate", (F.col("failed") + weight * mean) / (F.col("n") + weight))
 
 

@@ -293,7 +293,8 @@ def test_license_sentences(spark, nothing):
     grant, endorse = licenses.SENTENCES["bsd-grant"], licenses.SENTENCES["bsd-endorse"]
     texts |= {f"{grant}\n3. {endorse.replace('{name}', name)}": ["BSD-3-Clause"]
               for name in ("the copyright holder", "the University", "Example, Inc.")}
-    texts |= {f"{grant} {endorse.replace('{name}', 'x ' * 31)}": ["BSD-2-Clause"], grant: ["BSD-2-Clause"]}
+    texts |= {f"{grant} {endorse.replace('{name}', 'x, inc. ' * 60)}": ["BSD-3-Clause"],
+              f"{grant} {endorse.replace('{name}', chr(10) * 2)}": ["BSD-2-Clause"], grant: ["BSD-2-Clause"]}
     for name, key in [("LGPL-2.1-or-later", "lgpl21-free"), ("AGPL-3.0-or-later", "agpl-free"), ("ISC", "isc-grant"),
                       ("MPL-2.0", "mpl2-header"), ("Unlicense", "unlicense")]:
         texts[licenses.SENTENCES[key].replace("{name}", "library")] = [name]
@@ -325,3 +326,31 @@ def test_language_from_other_evidence(spark, data_dir):
     assert found.where("suffix <> 1").count() == 0
     assert language.identify(known.limit(0), model).count() == 0
     assert language.identify(known, language.train_letters(docs.limit(0))).where("language is null").count() == known.count()
+
+
+def test_rows_without_an_id_link_others(spark):
+    words = text(random.Random(8), 100, 10**6).split()
+    changed = lambda places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    made = [(1, changed([])), (None, changed([20, 40])), (3, changed([20, 40, 60, 80]))]
+    found = jaccard_join.similar_groups(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {1}
+    found = jaccard_join.similar_groups(spark.createDataFrame(made[::2], "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {1, 3}
+
+
+def test_hosts_are_shrunk_as_far_as_the_prior_says(spark):
+    made = [(host, i < failed) for host, failed in (("a", 44), ("b", 56)) for i in range(100)]
+    rows = spark.createDataFrame(made, "source string, failed boolean")
+    rows = rows.select("source", F.struct(F.col("failed").alias("base_failed")).alias("quality"))
+    weight = 0.25 / (0.06 ** 2 - 0.25 / 100) - 1  # more than the size of a host
+    found = {r["host"]: r["failure_rate"] for r in quality.host_failures(rows).collect()}
+    assert found == pytest.approx({h: (n + weight / 2) / (100 + weight) for h, n in (("a", 44), ("b", 56))})
+
+
+def test_markup_that_is_never_closed(spark):
+    pages = {"<html class=x lang=de><p>1 < 2</p><!-- a --> b": ("  1 < 2   b", "de"), "a<script>b": ("a ", None),
+             "a<!--" * 200_000: ("a ", None), "<html " * 200_000: (" ", None), "<" * 500_000: ("<" * 500_000, None),
+             "a<b" * 200_000: ("a ", None), "": ("", None)}
+    rows = [(i, "http://h.example/", html) for i, html in enumerate(pages)]
+    found = language.page_rows(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: (r["text"], r["declared"]) for r in found} == dict(enumerate(pages.values()))
