@@ -75,6 +75,21 @@ def max_abs_scale(docs: DataFrame, max_abs: Sequence[float] | None = None,
     return docs.withColumn(features, scaled_vector(features, max_abs, bias=bias))
 
 
+def scale_within_queries(docs: DataFrame) -> DataFrame:
+    """``docs`` with each feature's values from 0, the smallest in the document's query, to 1, the largest.
+
+    A feature that is the same throughout a query becomes 0 there.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    metrics = Summarizer.metrics("min", "max").summary(array_to_vector("features"))
+    ranges = docs.groupBy("qid").agg(metrics.alias("_m")).select(
+        "qid", vector_to_array("_m.min").alias("_lo"), vector_to_array("_m.max").alias("_hi"))
+    lo, hi = (lambda i: F.get("_lo", i)), (lambda i: F.get("_hi", i))
+    scaled = F.transform("features", lambda x, i: F.when(hi(i) > lo(i), (x - lo(i)) / (hi(i) - lo(i))).otherwise(0.0))
+    return docs.join(ranges, "qid").withColumn("features", scaled).select(docs.columns)
+
+
 def add_bias(docs: DataFrame, features: str = "features") -> DataFrame:
     """Prepend the constant 1.0 (the bias input) to every feature vector."""
     return docs.withColumn(features, F.array_prepend(F.col(features), F.lit(1.0)))

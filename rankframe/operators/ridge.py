@@ -7,7 +7,7 @@ square matrix as wide as the features, and the matrices are added row by row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ LOSSES = ("squares", "logistic")
 PRECISION = 1e-8
 
 
-def _loss_sums(rows: DataFrame, weights: np.ndarray, loss: str) -> tuple[float, float, np.ndarray, np.ndarray]:
+def loss_sums(rows: DataFrame, weights: np.ndarray, loss: str) -> tuple[float, float, np.ndarray, np.ndarray]:
     """Number of rows and the sums of loss, gradient and curvature at ``weights``."""
     width = len(weights)
 
@@ -50,29 +50,17 @@ def _loss_sums(rows: DataFrame, weights: np.ndarray, loss: str) -> tuple[float,
     return sums[-1, 1], sums[-1, 0], sums[width], sums[:width]
 
 
-def fit_ridge(rows: DataFrame, width: int, loss: str, penalty: float = 1e-3, most_steps: int = 100) -> list[float]:
-    """Weights, bias first, that minimise the mean ``loss`` plus ``penalty`` times the squared weights.
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], width: int, penalty: float,
+             most_steps: int = 100) -> np.ndarray:
+    """The minimum of a convex ``objective`` (its value, gradient and curvature) by Newton's method.
 
-    ``rows`` has ``features`` (``width`` values) and ``target`` (0 or 1 for the logistic loss). No weight is
-    further than ``PRECISION`` from the minimum: the penalty bounds that distance by the gradient. Without
-    rows all weights are 0.
+    It holds ``penalty`` times the squared weights, which bounds the distance to the minimum by the gradient.
     """
-    if loss not in LOSSES:
-        raise ValueError(f"loss must be one of {LOSSES}, not {loss!r}")
-    if penalty <= 0:
-        raise ValueError("the penalty must be above 0")
-
-    def objective(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        n, value, gradient, curvature = _loss_sums(rows, at, loss)
-        n = max(n, 1.0)
-        return (value / n + penalty * at @ at, gradient / n + 2 * penalty * at,
-                curvature / n + 2 * penalty * np.eye(width + 1))
-
-    weights = np.zeros(width + 1)
+    weights = np.zeros(width)
     value, gradient, curvature = objective(weights)
     for _ in range(most_steps):
         if np.linalg.norm(gradient) <= 2 * penalty * PRECISION:
-            return weights.tolist()
+            return weights
         step = np.linalg.solve(curvature, gradient)
         share = 1.0
         while True:
@@ -84,3 +72,24 @@ def fit_ridge(rows: DataFrame, width: int, loss: str, penalty: float = 1e-3, mos
             share /= 2
         weights, (value, gradient, curvature) = following, found
     raise ValueError(f"no minimum within {most_steps} steps")
+
+
+def fit_ridge(rows: DataFrame, width: int, loss: str, penalty: float = 1e-3) -> list[float]:
+    """Weights, bias first, that minimise the mean ``loss`` plus ``penalty`` times the squared weights.
+
+    ``rows`` has ``features`` (``width`` values) and ``target`` (0 or 1 for the logistic loss). No weight is
+    further than ``PRECISION`` from the minimum: the penalty bounds that distance by the gradient. Without
+    rows all weights are 0.
+    """
+    if loss not in LOSSES:
+        raise ValueError(f"loss must be one of {LOSSES}, not {loss!r}")
+    if penalty <= 0:
+        raise ValueError("the penalty must be above 0")
+
+    def objective(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        n, value, gradient, curvature = loss_sums(rows, at, loss)
+        n = max(n, 1.0)
+        return (value / n + penalty * at @ at, gradient / n + 2 * penalty * at,
+                curvature / n + 2 * penalty * np.eye(width + 1))
+
+    return minimise(objective, width + 1, penalty).tolist()

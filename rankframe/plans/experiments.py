@@ -5,19 +5,20 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankframe import FEATURE_WIDTH
-from rankframe.operators.features import fit_max_abs
+from rankframe.operators.features import fit_max_abs, max_abs_scale, scale_within_queries
 from rankframe.operators.listwise import QueryLayout, listwise_train
-from rankframe.operators.metrics import graded_ndcg, model_comparison, positional_ndcg
-from rankframe.operators.ridge import fit_ridge
+from rankframe.operators.metrics import graded_ndcg, mean_ndcg, model_comparison, positional_ndcg
+from rankframe.operators.ridge import fit_ridge, loss_sums
 from rankframe.operators.scoring import linear_score
 from rankframe.plans.jobs import judged_file, score_and_grade, train_listwise, write_table
 from rankframe.session import materialize
 from rankframe.sources.exports import binarize_label, printed_features
-from rankframe.sources.models import model_save
+from rankframe.sources.models import model_save, weights_frame
 
 
 def mean_metrics(per_query: DataFrame, *by: str) -> DataFrame:
@@ -106,3 +107,95 @@ def blend_models(docs: DataFrame, a: Sequence[float], b: Sequence[float], out_di
             if p in found else (p, 0, None, None, p == best) for p in mixes]
     return spark.createDataFrame(
         rows, "percent int, n_queries long, mean_positional double, mean_graded double, best boolean")
+
+
+def penalty_sweep(lines: DataFrame, penalties: Sequence[float] = (1e-4, 1e-3, 1e-2, 1e-1, 1.0), k: int = 5) -> DataFrame:
+    """Grade linear (``lir``) and logistic (``lr``) models of several penalties on the validation lines.
+
+    The models are trained as in :func:`listwise_vs_pointwise`. ``best`` marks each model's highest mean graded
+    NDCG; of equals (within 1e-9) the smallest penalty wins. Without validation queries nothing is best.
+    """
+    spark = lines.sparkSession
+    penalties = sorted(set(penalties))
+    train = materialize(judged_file(lines, "train.txt"), "train-lines")
+    printed = materialize(printed_features(train, fit_max_abs(train, width=FEATURE_WIDTH))
+                          .select("features", binarize_label().alias("target")), "printed")
+    kinds = {"lir": "squares", "lr": "logistic"}
+    models = {f"{name} {p!r}": fit_ridge(printed, FEATURE_WIDTH, loss, p) for name, loss in kinds.items() for p in penalties}
+
+    vali = materialize(judged_file(lines, "vali.txt"), "validation-lines")
+    vali = materialize(printed_features(vali, fit_max_abs(vali, width=FEATURE_WIDTH)), "validation-printed")
+    per_query = score_and_grade(vali, models, [0.0] * FEATURE_WIDTH, k)
+    found = {r["model"]: r for r in mean_metrics(per_query, "model").collect()}
+    rows = []
+    for name in kinds:
+        graded = {p: found[f"{name} {p!r}"] for p in penalties if f"{name} {p!r}" in found}
+        highest = max((r["mean_graded"] for r in graded.values()), default=None)
+        best = min((p for p, r in graded.items() if r["mean_graded"] >= highest - 1e-9), default=None)
+        rows += [(name, p, *graded[p][1:], p == best) if p in graded else (name, p, 0, None, None, False) for p in penalties]
+    return spark.createDataFrame(
+        rows, "model string, penalty double, n_queries long, mean_positional double, mean_graded double, best boolean")
+
+
+def compare_feature_scaling(train: DataFrame, test: DataFrame, out_dir: str, iterations: int = 10, step: float = 1e-4,
+                            k: int = 5) -> DataFrame:
+    """Train and grade the listwise model on features scaled over all documents (``dataset``) and within each ``query``.
+
+    Scaling within queries needs no statistics of the training data when the model is used. Both models are
+    saved under ``<out_dir>/models``. Without documents to train on, the job fails.
+    """
+    spark = train.sparkSession
+    columns = ["qid", "doc_id", "label", "features"]
+    train, test = (materialize(docs.select(columns), "scaling") for docs in (train, test))
+    if train.isEmpty():
+        raise ValueError("there are no documents to train on")
+    unscaled = [0.0] * FEATURE_WIDTH
+    sides = {"dataset": (train, test, None, fit_max_abs(test, width=FEATURE_WIDTH)),
+             "query": (scale_within_queries(train), materialize(scale_within_queries(test), "scaled"), unscaled, unscaled)}
+    rows = []
+    for name, (fitted, graded, train_stats, test_stats) in sides.items():
+        weights = train_listwise(fitted, iterations, step, train_stats)[0].final
+        model_save(weights, os.path.join(out_dir, "models", name), spark)
+        rows.append((name, *mean_metrics(score_and_grade(graded, {name: weights}, test_stats, k)).first()))
+    return spark.createDataFrame(rows, "scaling string, n_queries long, mean_positional double, mean_graded double")
+
+
+def select_features(train: DataFrame, vali: DataFrame, most: int = 20, k: int = 5) -> DataFrame:
+    """Add the feature that helps a linear model most, step by step, and grade each model on ``vali``.
+
+    ``mse`` is the smallest mean squared error that a model with a bias and the features so far reaches on
+    ``train``. Of equal features (within 1e-9) the first is taken; it ends when none lowers the error further.
+    One pass over the documents gives the products of all features, from which every error follows.
+    """
+    spark = train.sparkSession
+    train, vali = (materialize(docs.select("qid", "doc_id", "label", "features"), "selection") for docs in (train, vali))
+    scaled = max_abs_scale(train, fit_max_abs(train, width=FEATURE_WIDTH))
+    n, squares, gradient, curvature = loss_sums(scaled.select("features", F.col("label").alias("target")),
+                                                np.zeros(FEATURE_WIDTH + 1), "squares")
+    schema = "step int, feature_idx int, mse double, mean_graded double"
+    if not n:
+        return spark.createDataFrame([], schema)
+    products, with_label = curvature / (2 * n), -gradient / (2 * n)
+    chosen, steps, models = [0], [], {}
+    error = squares / n - with_label[0] ** 2
+    while len(steps) < most:
+        # What the chosen features leave unexplained of the others, and of their product with the label.
+        explained = np.linalg.solve(products[np.ix_(chosen, chosen)], products[chosen])
+        left = np.diag(products) - (products[chosen] * explained).sum(axis=0)
+        gain = np.where(left > 1e-10 * np.diag(products), (with_label - with_label[chosen] @ explained) ** 2
+                        / np.maximum(left, 1e-300), 0.0)
+        gain[chosen] = 0.0
+        if gain.max() <= 1e-9:
+            break
+        following = int(np.flatnonzero(gain >= gain.max() - 1e-9)[0])
+        chosen.append(following)
+        error -= gain[following]
+        weights = np.zeros(FEATURE_WIDTH + 1)
+        weights[chosen] = np.linalg.solve(products[np.ix_(chosen, chosen)], with_label[chosen])
+        steps.append((len(chosen) - 1, following, float(error)))
+        models[str(len(steps))] = weights.tolist()
+    if not models:
+        return spark.createDataFrame([], schema)
+    scores = linear_score(vali, weights_frame(spark, models), fit_max_abs(vali, width=FEATURE_WIDTH), keep=["label"])
+    means = {r["model"]: r["mean_ndcg"] for r in mean_ndcg(graded_ndcg(scores, vali, k), ["model"]).collect()}
+    return spark.createDataFrame([(*row, means.get(str(row[0]))) for row in steps], schema)

@@ -19,15 +19,18 @@ from rankframe.operators import metrics as met
 from rankframe.operators import queries as qry
 from rankframe.operators.listwise import QueryLayout
 from rankframe.operators.listwise import listwise_train as run_listwise
+from rankframe.operators.pairwise import pairwise_train as fit_pairs
 from rankframe.operators.pointwise import (best_model_lists, pointwise_rank as rank_pointwise,
                                            pointwise_train_linear as fit_linear,
                                            pointwise_train_logistic as fit_logistic,
                                            rank_by_probability)
 from rankframe.operators.ranking import (direction_order, ideal_ranking as rank_ideal,
                                          rank_by_score as rank_scores, top_k_per_group)
+from rankframe.operators.retrieval import retrieve_candidates as retrieve, retrieved_lines
 from rankframe.operators.scoring import label_softmax as softmax_labels
 from rankframe.operators.scoring import linear_score as score_linear
 from rankframe.operators.scoring import score_softmax as softmax_scores
+from rankframe.operators.significance import model_significance as compare_signs
 from rankframe.plans import experiments, jobs
 from rankframe.session import materialize, read_table, scratch_path
 from rankframe.sources import candidates as cand
@@ -320,6 +323,34 @@ def blend_models(spark: SparkSession, tables_dir: str, a: str = LISTWISE_MODEL,
                                     scratch_path(spark, "blend"))
 
 
+def penalty_sweep(spark: SparkSession, tables_dir: str,
+                  penalties: Sequence[float] = (1e-4, 1e-3, 1e-2, 1e-1, 1.0)) -> DataFrame:
+    """Linear and logistic models of several penalties graded on the validation lines."""
+    return experiments.penalty_sweep(read_table(spark, tables_dir, "judged_lines"), penalties)
+
+
+def compare_feature_scaling(spark: SparkSession, tables_dir: str, iterations: int = 10, step: float = 1e-4) -> DataFrame:
+    """The listwise model on features scaled over all documents and within each query."""
+    current = materialize(_current(spark, tables_dir), "current")
+    return experiments.compare_feature_scaling(jdg.split_documents(current, "train"), jdg.split_documents(current, "test"),
+                                               scratch_path(spark, "scaling"), iterations, step)
+
+
+def select_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The few features that a linear model needs most, with its quality after each."""
+    current = materialize(_current(spark, tables_dir), "current")
+    return experiments.select_features(jdg.split_documents(current, "train"), jdg.split_documents(current, "vali"), k)
+
+
+def pairwise_train(spark: SparkSession, tables_dir: str, penalty: float = 1e-3) -> DataFrame:
+    """A linear model trained on pairs of differently judged documents, also saved as text."""
+    docs = _train_docs(spark, tables_dir)
+    weights = fit_pairs(docs, _scale(docs), penalty)
+    model_save(weights, scratch_path(spark, "models/pairwise"), spark)
+    return spark.createDataFrame([("pairwise", k, w) for k, w in enumerate(weights)],
+                                 "model string, feature_idx int, weight double")
+
+
 def _train_docs(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
     return materialize(_split(spark, tables_dir, split)
                        .select("qid", "doc_id", "label", "features"), "train-docs")
@@ -466,6 +497,22 @@ def query_wins(spark: SparkSession, tables_dir: str, split: str = "test") -> Dat
     return met.query_wins(met.graded_ndcg(scores, docs))
 
 
+def model_significance(spark: SparkSession, tables_dir: str, split: str = "test", k: int = 5) -> DataFrame:
+    """Whether the saved models' graded NDCG differs by more than the chance choice of queries."""
+    return compare_signs(graded_ndcg(spark, tables_dir, split, k))
+
+
+# ----- retrieval ---------------------------------------------------------------
+
+def retrieve_candidates(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The documents that match each benchmark text's words best, also written as candidate lines."""
+    base = scratch_path(spark, "retrieval")
+    found = jobs.write_table(retrieve(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "benchmark"), k), base + "/table")
+    write_lines(retrieved_lines(found), base + "/text")
+    return found
+
+
 # ----- pointwise -----------------------------------------------------------------
 
 def _pointwise_fit(spark: SparkSession, tables_dir: str, fit, name: str) -> DataFrame:
