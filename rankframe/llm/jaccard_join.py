@@ -321,30 +321,28 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
     rare = members.select(F.explode("rare").alias("shingle"), "set")
     pivots = (rare.groupBy("shingle").agg(F.min("set").alias("pivot"), F.max("set").alias("last"))
               .where("pivot < last").drop("last"))
-    regions = materialize(rare.join(pivots, "shingle").where("pivot <> set").distinct(), "regions")
-    held = regions.select(F.explode(F.array("pivot", "set")).alias("set")).distinct()
+    regions = rare.join(pivots, "shingle").where("pivot <> set").select(F.col("pivot").alias("a"), F.col("set").alias("b"))
+    regions = materialize(regions.distinct(), "regions")
+    held = regions.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     classes = materialize(members.join(held, "set").groupBy("set").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"),
         F.first("profile").alias("profile")), "classes")
 
-    stars = regions.select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-    stars = materialize(_pivot_distances(stars, classes), "distances")
+    stars = materialize(_pivot_distances(regions, classes), "distances")
     possible = stars.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
     links = _similar(docs, classes, possible.select("a", "b"), size, percent)
     roots = connected_components(links)
 
     root = F.coalesce("root", "set")
-    apart = stars.select(F.col("a").alias("pivot"), F.col("b").alias("set"), "apart")
-    sizes = classes.select("set", "n_shingles", "profile")
-    placed = (regions.select("pivot", "set").distinct().join(roots.withColumnRenamed("node", "set"), "set", "left")
-              .withColumn("root", root).join(sizes, "set").join(apart, ["pivot", "set"]))
+    placed = (stars.select(F.col("a").alias("pivot"), F.col("b").alias("set"), F.col("n_b").alias("n_shingles"), "apart")
+              .join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", root))
     parts = F.greatest(F.count("*") / REGION_PART, F.sum("n_shingles") / GROUP_PART_SHINGLES)
     unsettled = (placed.groupBy("pivot").agg(F.ceil(parts).cast("int").alias("parts"), F.min("root").alias("r"),
                                              F.max("root").alias("s")).where("r < s").select("pivot", "parts"))
-    unsettled = materialize(placed.join(unsettled, "pivot"), "unsettled")
+    unsettled = materialize(placed.join(unsettled, "pivot").join(classes.select("set", "profile"), "set"), "unsettled")
     close = _region_links(docs, classes, unsettled, size, percent)
     if not close.isEmpty():
-        roots = connected_components(links.unionByName(close))
+        roots = connected_components(roots.toDF("a", "b").unionByName(close))
 
     rooted = members.drop("key", "rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
     rooted = rooted.withColumn("root", root)
