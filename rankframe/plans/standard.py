@@ -31,6 +31,7 @@ from rankframe.operators.scoring import label_softmax as softmax_labels
 from rankframe.operators.scoring import linear_score as score_linear
 from rankframe.operators.scoring import score_softmax as softmax_scores
 from rankframe.operators.significance import model_significance as compare_signs
+from rankframe.operators.tuning import tune_for_ndcg as tune_weights
 from rankframe.plans import experiments, jobs
 from rankframe.session import materialize, read_table, scratch_path
 from rankframe.sources import candidates as cand
@@ -342,6 +343,18 @@ def select_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
     return experiments.select_features(jdg.split_documents(current, "train"), jdg.split_documents(current, "vali"), k)
 
 
+def tune_for_ndcg(spark: SparkSession, tables_dir: str, model: str = LISTWISE_MODEL, rounds: int = 5,
+                  changes: Sequence[float] = (-0.1, -0.03, -0.01, 0.01, 0.03, 0.1)) -> DataFrame:
+    """A saved model tuned weight by weight for NDCG@5 on the training queries, also saved as text."""
+    weights = _models(spark, tables_dir, [model])[model]
+    current = materialize(_current(spark, tables_dir), "current")
+    tuned, history = tune_weights(jdg.split_documents(current, "train"), jdg.split_documents(current, "vali"),
+                                  weights, rounds, changes)
+    model_save(tuned, scratch_path(spark, "models/tuned"), spark)
+    return spark.createDataFrame(
+        history, "round int, feature_idx int, change double, mean_train double, mean_vali double")
+
+
 def pairwise_train(spark: SparkSession, tables_dir: str, penalty: float = 1e-3) -> DataFrame:
     """A linear model trained on pairs of differently judged documents, also saved as text."""
     docs = _train_docs(spark, tables_dir)
