@@ -329,9 +329,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
         F.first("profile").alias("profile")), "classes")
 
     stars = materialize(_pivot_distances(regions, classes), "distances")
+    discard(regions)
     possible = stars.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
     links = _similar(docs, classes, possible.select("a", "b"), size, percent)
     roots = connected_components(links)
+    discard(links)
 
     root = F.coalesce("root", "set")
     placed = (stars.select(F.col("a").alias("pivot"), F.col("b").alias("set"), F.col("n_b").alias("n_shingles"), "apart")
@@ -341,8 +343,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, count_link
                                              F.max("root").alias("s")).where("r < s").select("pivot", "parts"))
     unsettled = materialize(placed.join(unsettled, "pivot").join(classes.select("set", "profile"), "set"), "unsettled")
     close = _region_links(docs, classes, unsettled, size, percent)
+    discard(stars, unsettled)
     if not close.isEmpty():
-        roots = connected_components(roots.toDF("a", "b").unionByName(close))
+        first, roots = roots, connected_components(roots.toDF("a", "b").unionByName(close))
+        discard(first)
 
     rooted = members.drop("key", "rare", "profile").join(roots.withColumnRenamed("node", "set"), "set", "left")
     rooted = rooted.withColumn("root", root)
