@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from rankframe import FEATURE_WIDTH
-from rankframe.operators import features, pairwise, retrieval, significance
+from rankframe.operators import features, pairwise, ranking, retrieval, significance
 from rankframe.plans import experiments, standard
 
 
@@ -85,6 +85,22 @@ def test_retrieval(spark, k):
     assert retrieval.retrieve_candidates(frame(docs, "doc_id").limit(0), frame(asked, "item_id"), k).count() == 0
 
 
+def test_retrieval_spreads_matches_over_tasks(spark, monkeypatch):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"))
+    asked = spark.range(10).select(F.col("id").alias("item_id"), F.lit("the dog").alias("text"))
+    tasks = []
+
+    def best(scored, *rest):
+        tasks.extend(r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect())
+        return ranking.top_k_per_group(scored, *rest)
+    monkeypatch.setattr(retrieval, "top_k_per_group", best)
+    monkeypatch.setattr(retrieval, "TASK_MATCHES", 8000, raising=False)
+    found = retrieval.retrieve_candidates(docs, asked, 3).collect()
+    assert sorted((r.item_id, r["rank"], r.doc_id) for r in found) == [(i, d + 1, d) for i in range(10) for d in range(3)]
+    # Each of the 40,000 pairs has two matches, so ten tasks share them.
+    assert sum(tasks) == 40_000 and max(tasks) < 8000
+
+
 def test_significance_is_near_the_exact_share(spark):
     random = np.random.default_rng(6)
     grades = {"a": random.uniform(0, 1, 12), "b": random.uniform(0, 1, 12)}
