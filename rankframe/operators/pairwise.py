@@ -20,6 +20,8 @@ from rankframe.session import materialize
 
 #: Documents of one query that are compared at a time. Larger queries are split, and every two parts meet.
 PART_DOCS = 20_000
+#: Documents whose features are copied at a time while pairs are added up.
+BLOCK_DOCS = 1000
 
 
 def pair_cells(docs: DataFrame, max_abs: Sequence[float], part_docs: int = PART_DOCS) -> DataFrame:
@@ -43,8 +45,8 @@ def pair_cells(docs: DataFrame, max_abs: Sequence[float], part_docs: int = PART_
                     scaled_vector("features", max_abs).alias("features")))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each cell in a stream that is sorted by cell."""
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches of each cell in a stream that is sorted by cell."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -54,34 +56,59 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         starts = np.append(0, np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1)
         for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
             if held and (keys[:, start] != last).any():
-                yield pa.Table.from_batches(held)
+                yield held
                 held = []
             held.append(batch.slice(start, end - start))
             last = keys[:, start]
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
+
+
+def _take_features(cell: list[pa.RecordBatch], width: int) -> np.ndarray:
+    """The features of a cell. Each batch is given up once copied, so that they are not held twice."""
+    x, end = np.empty((sum(b.num_rows for b in cell), width)), 0
+    while cell:
+        values = cell.pop(0).column("features").flatten().to_numpy().reshape(-1, width)
+        x[end:end + len(values)] = values
+        end += len(values)
+    return x
 
 
 def _add_pairs(total: np.ndarray, weight: float, x: np.ndarray, z: np.ndarray, better: np.ndarray, worse: np.ndarray) -> None:
-    """Add loss, gradient and curvature of all pairs of a ``better`` and a ``worse`` document to ``total``."""
+    """Add loss, gradient and curvature of all pairs of a ``better`` and a ``worse`` document to ``total``.
+
+    Running sums of features are held for ``BLOCK_DOCS`` of the worse documents at a time.
+    """
     if not len(better) or not len(worse):
         return
     width = x.shape[1]
-    better, worse = better[np.argsort(z[better])], worse[np.argsort(-z[worse])]
+    better, worse = better[np.argsort(-z[better])], worse[np.argsort(-z[worse])]
     a, b = z[better], z[worse]
     beaten = np.searchsorted(-b, 1 - a, side="left")  # how many of the worse are too close to each better one
-    close = np.searchsorted(a, b + 1, side="left")  # and how many of the better to each worse one
+    close = np.searchsorted(a[::-1], b + 1, side="left")  # and how many of the better to each worse one
     if not beaten.any():
         return
-    before = lambda values: np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0)])
-    sums, squares, nearest = before(b)[beaten], before(b * b)[beaten], before(x[worse])[beaten]
+    before = lambda values: np.append(0, np.cumsum(values))
+    sums, squares = before(b)[beaten], before(b * b)[beaten]
     short = 1 - a
     total[width + 1, 0] += weight * (beaten * short ** 2 + 2 * short * sums + squares).sum()
-    pull = close * (1 + b) - before(a)[close]
-    total[width] -= 2 * weight * ((beaten * short + sums) @ x[better] - pull @ x[worse])
-    mixed = x[better].T @ nearest
-    total[:width] += 2 * weight * (x[better].T @ (x[better] * beaten[:, None]) + x[worse].T @ (x[worse] * close[:, None])
-                                   - mixed - mixed.T)
+    push, pull = beaten * short + sums, close * (1 + b) - before(a[::-1])[close]
+    passed = np.zeros((1, width))
+    for start in range(0, beaten[-1], BLOCK_DOCS):
+        rows = x[worse[start:start + BLOCK_DOCS]]
+        end = start + len(rows)
+        total[width] += 2 * weight * (pull[start:end] @ rows)
+        total[:width] += 2 * weight * (rows.T @ (rows * close[start:end, None]))
+        nearest = np.cumsum(np.concatenate([passed, rows]), axis=0)
+        passed = nearest[-1:]
+        # The better documents, in order of how many they fail to beat, whose last one is in this block.
+        first, last = np.searchsorted(beaten, [start, end], side="right")
+        for at in range(first, last, BLOCK_DOCS):
+            block = slice(at, min(at + BLOCK_DOCS, last))
+            rows = x[better[block]]
+            mixed = rows.T @ nearest[beaten[block] - start]
+            total[width] -= 2 * weight * (push[block] @ rows)
+            total[:width] += 2 * weight * (rows.T @ (rows * beaten[block, None]) - mixed - mixed.T)
 
 
 def pairwise_train(docs: DataFrame, max_abs: Sequence[float], penalty: float = 1e-3,
@@ -100,14 +127,15 @@ def pairwise_train(docs: DataFrame, max_abs: Sequence[float], penalty: float = 1
             # Rows 0 to width - 1 hold the curvature, the next one the gradient, the last one the loss.
             total = np.zeros((width + 2, width))
             for cell in _cells(batches):
-                part, label = cell.column("part").to_numpy(), cell.column("label").to_numpy()
-                x = cell.column("features").combine_chunks().flatten().to_numpy().reshape(len(part), width)
-                low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+                low, high, weight = (cell[0].column(c)[0].as_py() for c in ("low", "high", "weight"))
+                part, label = (np.concatenate([b.column(c).to_numpy() for b in cell]) for c in ("part", "label"))
+                x = _take_features(cell, width)
+                z = x @ weights
                 for left, right in {(low, high), (high, low)}:
                     for value in np.unique(label)[1:]:
-                        _add_pairs(total, cell.column("weight")[0].as_py(), x, x @ weights,
-                                   np.flatnonzero((label == value) & (part == left)),
+                        _add_pairs(total, weight, x, z, np.flatnonzero((label == value) & (part == left)),
                                    np.flatnonzero((label < value) & (part == right)))
+                del x  # before the next cell is read
             yield pa.record_batch([pa.array(range(width + 2), pa.int32()), pa.array(total.tolist())],
                                   names=["row", "features"])
         parts = vector_sum(cells.mapInArrow(add_up, "row int, features array<double>"), by=["row"])

@@ -3,6 +3,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -49,6 +50,34 @@ def test_pairwise_minimum(spark, part_docs):
         pairwise.pairwise_train(rows.where("qid > 2"), [0.0] * 3)
 
 
+@pytest.mark.parametrize("spread", [0, 0.3, 5])
+def test_pair_sums_over_several_blocks(monkeypatch, spread):
+    monkeypatch.setattr(pairwise, "BLOCK_DOCS", 7)
+    random = np.random.default_rng(7)
+    x, total = random.uniform(-1, 1, (90, 3)), np.zeros((5, 3))
+    z, better, worse = x @ np.array([1, -2, 0.5]) * spread, np.arange(0, 50), np.arange(50, 90)
+    pairwise._add_pairs(total, 0.5, x, z, better, worse)
+    expected = np.zeros((5, 3))
+    for a, b in itertools.product(better, worse):
+        short, d = max(0.0, 1 - z[a] + z[b]), x[a] - x[b]
+        expected[4, 0] += 0.5 * short ** 2
+        expected[3] -= short * d
+        expected[:3] += np.outer(d, d) * (short > 0)
+    assert total == pytest.approx(expected, abs=1e-8)
+
+
+def test_pair_sums_copy_few_features():
+    random = np.random.default_rng(5)
+    x, label = random.uniform(-1, 1, (20_000, 40)), random.integers(0, 2, 20_000)
+    total = np.zeros((42, 40))
+    tracemalloc.start()
+    try:
+        pairwise._add_pairs(total, 1.0, x, x @ random.normal(size=40), np.flatnonzero(label), np.flatnonzero(label == 0))
+        assert total[41, 0] > 0 and tracemalloc.get_traced_memory()[1] < x.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_pairwise_weights_of_the_judgments(spark, tables):
     rows = {r.feature_idx: r.weight for r in standard.pairwise_train(spark, tables).collect()}
     assert sorted(rows) == list(range(FEATURE_WIDTH + 1)) and rows[0] == 0 and any(rows.values())
